@@ -144,3 +144,109 @@ def registry_identity_join(registry: DataFrame, identity: DataFrame) -> DataFram
         "row_id", "beneficiary_id", "cnic", "full_name", "nid_national_id_no", "nid_full_name", "nid_date_of_birth",
         "nid_id_status", mismatch.alias("cnic_mismatch_flag"),
     )
+
+
+# Reference SQL (DuckDB) stating what the cleaning jobs return, over tables registered under their source names.
+_SQL_DATE = """CASE
+    WHEN regexp_full_match(trim({c}), '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime(trim({c}), '%Y-%m-%d') AS DATE)
+    WHEN regexp_full_match(trim({c}), '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') THEN CAST(try_strptime(trim({c}), '%d/%m/%Y') AS DATE)
+    WHEN regexp_full_match(trim({c}), '\\d{{1,2}}-\\d{{1,2}}-\\d{{4}}') THEN CAST(try_strptime(trim({c}), '%d-%m-%Y') AS DATE)
+  END"""
+_SQL_MONEY = """CASE WHEN regexp_full_match(regexp_replace(replace({c}, 'Rs.', ''), '[^0-9.\\-]', '', 'g'),
+                             '-?(\\d+\\.?\\d*|\\.\\d+)')
+       THEN CAST(regexp_replace(replace({c}, 'Rs.', ''), '[^0-9.\\-]', '', 'g') AS DOUBLE) END"""
+
+
+def _sql_map(col: str, mapping: dict) -> str:
+    cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in mapping.items())
+    return f"coalesce(CASE lower(trim({col})) {cases} END, {col})"
+
+
+def _sql_flags(flags: list[str]) -> str:
+    items = ", ".join(f"CASE WHEN {f} THEN '{f}' END" for f in flags)
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+
+CLEAN_REGISTRY_SQL = f"""
+WITH r AS (
+  SELECT *,
+    {_SQL_DATE.format(c='date_of_birth')} AS date_of_birth_clean,
+    {_SQL_DATE.format(c='registration_date')} AS registration_date_clean,
+    {_SQL_MONEY.format(c='monthly_income_pkr')} AS _income,
+    count(*) OVER (PARTITION BY {", ".join(c for c in schemas.SOURCE_COLUMNS[schemas.REGISTRY] if c != "row_id")})
+      > 1 AS is_duplicate_row
+  FROM registry
+), f AS (
+  SELECT *,
+    {_sql_map('gender', schemas.GENDER_MAP)} AS gender_clean,
+    {_sql_map('status', schemas.REGISTRY_STATUS_MAP)} AS status_clean,
+    date_of_birth IS NOT NULL AND date_of_birth_clean IS NULL AS dob_parse_failed,
+    registration_date IS NOT NULL AND registration_date_clean IS NULL AS reg_date_parse_failed,
+    CASE WHEN _income >= 0 AND _income <= {schemas.INCOME_CAP} THEN CAST(_income AS DECIMAL(12,2)) END
+      AS monthly_income_clean,
+    monthly_income_pkr IS NOT NULL AND NOT coalesce(_income >= 0 AND _income <= {schemas.INCOME_CAP}, false)
+      AS income_flag,
+    phone_number IS NULL AS phone_missing,
+    address_line IS NULL AS address_missing
+  FROM r
+)
+SELECT {", ".join(schemas.SOURCE_COLUMNS[schemas.REGISTRY])}, gender_clean, status_clean, date_of_birth_clean,
+  dob_parse_failed, registration_date_clean, reg_date_parse_failed, monthly_income_clean, income_flag, phone_missing,
+  address_missing, is_duplicate_row, {_sql_flags(schemas.REGISTRY_FLAGS)} AS data_quality_flags
+FROM f
+"""
+
+CLEAN_IDENTITY_RECORDS_SQL = f"""
+WITH r AS (
+  SELECT *,
+    {_SQL_DATE.format(c='date_of_birth')} AS date_of_birth_clean,
+    {_SQL_DATE.format(c='id_issue_date')} AS id_issue_date_clean
+  FROM identity_records
+), f AS (
+  SELECT *,
+    {_sql_map('gender', schemas.GENDER_MAP)} AS gender_clean,
+    date_of_birth IS NOT NULL AND date_of_birth_clean IS NULL AS dob_parse_failed,
+    id_issue_date IS NOT NULL AND id_issue_date_clean IS NULL AS issue_date_parse_failed,
+    id_status IS NULL AS id_status_missing,
+    linked_beneficiary_id IS NULL AS no_linked_beneficiary
+  FROM r
+)
+SELECT {", ".join(schemas.SOURCE_COLUMNS[schemas.IDENTITY])}, gender_clean, date_of_birth_clean, dob_parse_failed,
+  id_issue_date_clean, issue_date_parse_failed, id_status_missing, no_linked_beneficiary,
+  {_sql_flags(schemas.IDENTITY_FLAGS)} AS data_quality_flags
+FROM f
+"""
+
+CLEAN_PAYMENTS_SQL = f"""
+WITH r AS (
+  SELECT *,
+    {_SQL_DATE.format(c='disbursement_date')} AS disbursement_date_clean,
+    {_SQL_MONEY.format(c='amount_pkr')} AS _amount,
+    bank_account_number IS NOT NULL AND count(*) OVER (PARTITION BY bank_account_number)
+      > {schemas.LEGACY_SHARED_ACCOUNT_ROWS} AS shared_bank_account_flag
+  FROM payments
+), f AS (
+  SELECT *,
+    {_sql_map('status', schemas.PAYMENT_STATUS_MAP)} AS status_clean,
+    disbursement_date IS NOT NULL AND disbursement_date_clean IS NULL AS disb_date_parse_failed,
+    CASE WHEN _amount >= 0 AND _amount <= {schemas.AMOUNT_CAP} THEN CAST(_amount AS DECIMAL(12,2)) END
+      AS amount_pkr_clean,
+    amount_pkr IS NOT NULL AND NOT coalesce(_amount >= 0 AND _amount <= {schemas.AMOUNT_CAP}, false) AS amount_flag,
+    payment_method IS NULL AS payment_method_missing,
+    beneficiary_id IS NULL OR beneficiary_id NOT IN (SELECT beneficiary_id FROM registry
+                                                     WHERE beneficiary_id IS NOT NULL) AS orphaned_beneficiary_flag
+  FROM r
+)
+SELECT {", ".join(schemas.SOURCE_COLUMNS[schemas.PAYMENTS])}, status_clean, disbursement_date_clean,
+  disb_date_parse_failed, amount_pkr_clean, amount_flag, payment_method_missing,
+  {_sql_flags(schemas.PAYMENT_FLAGS)} AS data_quality_flags, shared_bank_account_flag, orphaned_beneficiary_flag
+FROM f
+"""
+
+REGISTRY_IDENTITY_JOIN_SQL = """
+SELECT r.row_id, r.beneficiary_id, r.cnic, r.full_name, n.national_id_no AS nid_national_id_no,
+  n.full_name AS nid_full_name, n.date_of_birth AS nid_date_of_birth, n.id_status AS nid_id_status,
+  coalesce(r.cnic IS NOT NULL AND n.national_id_no IS NOT NULL AND r.cnic <> n.national_id_no, false)
+    AS cnic_mismatch_flag
+FROM registry r LEFT JOIN identity_records n ON r.beneficiary_id = n.linked_beneficiary_id
+"""

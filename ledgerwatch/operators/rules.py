@@ -181,3 +181,83 @@ def signal_explorer(mapped: DataFrame, signal_types: list[str] | None = None) ->
 
 def count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+
+# Reference SQL (DuckDB) stating what each rule returns, built on the cleaning SQL.
+def _clean_ctes() -> str:
+    from ledgerwatch.operators.clean import CLEAN_IDENTITY_RECORDS_SQL, CLEAN_PAYMENTS_SQL, CLEAN_REGISTRY_SQL
+
+    return f"cr AS ({CLEAN_REGISTRY_SQL}), ci AS ({CLEAN_IDENTITY_RECORDS_SQL}), cp AS ({CLEAN_PAYMENTS_SQL})"
+
+
+def _signal_sql(rows: str, entity_type: str, signal_type: str) -> str:
+    score = schemas.RULE_SCORES[signal_type]
+    return (f"SELECT DISTINCT CAST(row_id AS VARCHAR) AS entity_id, '{entity_type}' AS entity_type, "
+            f"'{signal_type}' AS signal_type, CAST({score} AS DECIMAL(6,4)) AS score FROM ({rows})")
+
+
+_DUPLICATE_CNIC_ROWS = """SELECT row_id FROM cr WHERE NOT is_duplicate_row AND cnic IS NOT NULL AND cnic IN (
+    SELECT cnic FROM cr WHERE NOT is_duplicate_row AND cnic IS NOT NULL AND beneficiary_id IS NOT NULL
+    GROUP BY cnic HAVING count(DISTINCT beneficiary_id) > 1)"""
+_SHARED_ACCOUNT_ROWS = """SELECT row_id FROM cp WHERE bank_account_number IN (
+    SELECT bank_account_number FROM cp WHERE bank_account_number IS NOT NULL AND beneficiary_id IS NOT NULL
+    GROUP BY bank_account_number HAVING count(DISTINCT beneficiary_id) > 1)"""
+_ORPHAN_ROWS = "SELECT row_id FROM cp WHERE orphaned_beneficiary_flag"
+_MISMATCH_ROWS = """SELECT r.row_id FROM cr r JOIN ci n ON r.beneficiary_id = n.linked_beneficiary_id
+    WHERE n.national_id_no IS NOT NULL AND r.cnic IS DISTINCT FROM n.national_id_no"""
+_CYCLE_ROWS = """SELECT k.row_id FROM (SELECT disbursement_id, min(row_id) AS row_id FROM cp GROUP BY disbursement_id) f
+    JOIN cp k ON k.row_id = f.row_id
+    WHERE (k.beneficiary_id, k.disbursement_cycle) IN (
+      SELECT (x.beneficiary_id, x.disbursement_cycle) FROM cp x
+      JOIN (SELECT disbursement_id, min(row_id) AS row_id FROM cp GROUP BY disbursement_id) g ON x.row_id = g.row_id
+      WHERE x.beneficiary_id IS NOT NULL AND x.disbursement_cycle IS NOT NULL
+      GROUP BY x.beneficiary_id, x.disbursement_cycle HAVING count(DISTINCT x.disbursement_id) > 1)"""
+_INACTIVE_ROWS = """SELECT row_id FROM cp WHERE beneficiary_id IN (
+    SELECT beneficiary_id FROM cr WHERE status_clean IN ('Inactive', 'Suspended') AND beneficiary_id IS NOT NULL)"""
+
+DUPLICATE_CNIC_SIGNALS_SQL = f"WITH {_clean_ctes()} " + _signal_sql(
+    _DUPLICATE_CNIC_ROWS, "beneficiary", "duplicate_cnic_multiple_identities")
+SHARED_ACCOUNT_SIGNALS_SQL = f"WITH {_clean_ctes()} " + _signal_sql(
+    _SHARED_ACCOUNT_ROWS, "disbursement", "shared_bank_account")
+ORPHANED_PAYMENT_SIGNALS_SQL = f"WITH {_clean_ctes()} " + _signal_sql(
+    _ORPHAN_ROWS, "disbursement", "orphaned_disbursement")
+CNIC_MISMATCH_SIGNALS_SQL = f"WITH {_clean_ctes()} " + _signal_sql(_MISMATCH_ROWS, "beneficiary", "cnic_mismatch")
+DUPLICATE_CYCLE_PAYMENT_SIGNALS_SQL = f"WITH {_clean_ctes()} " + _signal_sql(
+    _CYCLE_ROWS, "disbursement", "duplicate_cycle_payment")
+INACTIVE_PAYMENT_SIGNALS_SQL = f"WITH {_clean_ctes()} " + _signal_sql(
+    _INACTIVE_ROWS, "disbursement", "payment_to_inactive_beneficiary")
+
+_ALL_SIGNALS = " UNION ALL ".join([
+    _signal_sql(_DUPLICATE_CNIC_ROWS, "beneficiary", "duplicate_cnic_multiple_identities"),
+    _signal_sql(_SHARED_ACCOUNT_ROWS, "disbursement", "shared_bank_account"),
+    _signal_sql(_ORPHAN_ROWS, "disbursement", "orphaned_disbursement"),
+    _signal_sql(_MISMATCH_ROWS, "beneficiary", "cnic_mismatch"),
+    _signal_sql(_CYCLE_ROWS, "disbursement", "duplicate_cycle_payment"),
+    _signal_sql(_INACTIVE_ROWS, "disbursement", "payment_to_inactive_beneficiary"),
+])
+
+RULE_RUN_SQL = (f"WITH {_clean_ctes()}, s AS ({_ALL_SIGNALS}) SELECT entity_id, entity_type, 'rule_based' AS method, "
+                "signal_type, score, 'run-0001' AS run_id FROM s")
+
+_MAPPED = f"""{_clean_ctes()}, s AS ({_ALL_SIGNALS}),
+m AS (
+  SELECT s.entity_id, s.entity_type, s.signal_type, s.score,
+    coalesce(CASE WHEN s.entity_type = 'beneficiary' THEN r.beneficiary_id
+                  WHEN s.entity_type = 'disbursement' THEN p.beneficiary_id END,
+             CASE WHEN s.entity_id LIKE 'BEN-%' THEN s.entity_id END) AS beneficiary_id
+  FROM s
+  LEFT JOIN cr r ON s.entity_type = 'beneficiary' AND s.entity_id = CAST(r.row_id AS VARCHAR)
+  LEFT JOIN cp p ON s.entity_type = 'disbursement' AND s.entity_id = CAST(p.row_id AS VARCHAR)
+)"""
+
+SIGNALS_TO_BUSINESS_IDS_SQL = (f"WITH {_MAPPED} SELECT entity_id, entity_type, signal_type, beneficiary_id, "
+                               "beneficiary_id IS NOT NULL AS mapped FROM m")
+RULE_SIGNAL_COUNTS_SQL = (f"WITH {_MAPPED} SELECT signal_type, count(*) AS n_rows, "
+                          "count(DISTINCT beneficiary_id) AS n_beneficiaries FROM m GROUP BY signal_type")
+SIGNAL_EXPLORER_SQL = (f"WITH {_MAPPED} SELECT signal_type, count(*) AS n_rows, count(DISTINCT beneficiary_id) "
+                       "AS n_beneficiaries, CAST(max(score) AS DECIMAL(6,4)) AS max_score FROM m GROUP BY signal_type")
+PAYMENT_COUNT_BASELINE_SQL = """
+SELECT beneficiary_id, count(DISTINCT disbursement_id) AS n_payments FROM payments
+WHERE beneficiary_id IS NOT NULL AND disbursement_id IS NOT NULL
+GROUP BY beneficiary_id HAVING count(DISTINCT disbursement_id) > 6
+"""

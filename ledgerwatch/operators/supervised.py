@@ -108,22 +108,22 @@ def group_metrics(scored: DataFrame, keys: list[str], shares: list[float] | None
             F.sum(F.col("pos") * (F.col("N") - F.col("cneg") + 0.5 * F.col("neg"))).alias("_auc"),
             F.sum(F.when(F.col("pos") > 0, F.col("pos") * F.col("cpos") / (F.col("cpos") + F.col("cneg"))))
             .alias("_ap")]
-    for s in shares:
+    for i, s in enumerate(shares):
         k = F.ceil(n * F.lit(s))
         cut = (above < k) & (above + F.col("pos") + F.col("neg") >= k)
         above_pos = F.col("cpos") - F.col("pos")
         hits = above_pos + F.col("pos") * (k - above) / (F.col("pos") + F.col("neg"))
-        aggs.append(F.sum(F.when(cut, hits)).alias(f"_hits_{s}"))
-        aggs.append(F.first(k).alias(f"_k_{s}"))
+        aggs.append(F.sum(F.when(cut, hits)).alias(f"_hits_{i}"))
+        aggs.append(F.first(k).alias(f"_k_{i}"))
     a = g.groupBy(*keys).agg(*aggs)
     cols = [*keys,
             F.when((F.col("n_positive") > 0) & (F.col("n_negative") > 0),
                    F.col("_auc") / (F.col("n_positive") * F.col("n_negative"))).cast("double").alias("roc_auc"),
             F.when(F.col("n_positive") > 0, F.col("_ap") / F.col("n_positive")).cast("double").alias("pr_auc")]
-    for s in shares:
+    for i, s in enumerate(shares):
         pct = int(round(s * 100))
-        hits = F.coalesce(F.col(f"_hits_{s}"), F.lit(0.0))
-        cols += [F.when(F.col(f"_k_{s}") > 0, hits / F.col(f"_k_{s}")).otherwise(0.0).cast("double")
+        hits = F.coalesce(F.col(f"_hits_{i}"), F.lit(0.0))
+        cols += [F.when(F.col(f"_k_{i}") > 0, hits / F.col(f"_k_{i}")).otherwise(0.0).cast("double")
                  .alias(f"precision_at_{pct}pct"),
                  F.when(F.col("n_positive") > 0, hits / F.col("n_positive")).otherwise(0.0).cast("double")
                  .alias(f"recall_at_{pct}pct")]
