@@ -97,3 +97,87 @@ def cnic_length_check(registry: DataFrame, identity: DataFrame) -> DataFrame:
             F.length(F.regexp_replace("value", r"[^0-9]", "")).cast("int").alias("n_digits"))
 
     return bad(registry, "cnic", "registry").unionByName(bad(identity, "national_id_no", "identity_records"))
+
+
+# Reference SQL (DuckDB) for the exploration reports.
+def _describe_sql(label: str, table: str, expr: str) -> str:
+    return f"""SELECT '{label}' AS column_name, count(x) AS count, avg(x) AS mean,
+      CASE WHEN count(x) > 1 THEN stddev_samp(x) END AS stddev, min(x) AS min,
+      quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+      FROM (SELECT CAST({expr} AS DOUBLE) AS x FROM {table})"""
+
+
+def numeric_describe_sql() -> str:
+    from ledgerwatch.operators.clean import CLEAN_PAYMENTS_SQL, CLEAN_REGISTRY_SQL
+
+    return (f"WITH cr AS ({CLEAN_REGISTRY_SQL}), cp AS ({CLEAN_PAYMENTS_SQL}) "
+            + " UNION ALL ".join([_describe_sql("registry.household_size", "cr", "household_size"),
+                                  _describe_sql("registry.monthly_income_clean", "cr", "monthly_income_clean"),
+                                  _describe_sql("payments.amount_pkr_clean", "cp", "amount_pkr_clean")]))
+
+
+def _dup_sql(table: str, label: str, cols: list[str]) -> str:
+    c = ", ".join(cols)
+    return (f"SELECT '{table}' AS table_name, '{label}' AS column_set, (SELECT count(*) FROM {table}) AS n_rows, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT {c} FROM {table})) AS n_distinct")
+
+
+def duplicate_counts_sql() -> str:
+    from ledgerwatch import schemas
+
+    def content(t):
+        return [c for c in schemas.SOURCE_COLUMNS[t] if c != "row_id"]
+
+    parts = [
+        _dup_sql("registry", "all", content("registry")), _dup_sql("registry", "beneficiary_id", ["beneficiary_id"]),
+        _dup_sql("registry", "cnic", ["cnic"]), _dup_sql("registry", "bank_account_number", ["bank_account_number"]),
+        _dup_sql("identity_records", "all", content("identity_records")),
+        _dup_sql("identity_records", "national_id_no", ["national_id_no"]),
+        _dup_sql("identity_records", "linked_beneficiary_id", ["linked_beneficiary_id"]),
+        _dup_sql("payments", "all", content("payments")), _dup_sql("payments", "disbursement_id", ["disbursement_id"]),
+    ]
+    return ("SELECT table_name, column_set, n_rows, n_distinct, n_rows - n_distinct AS n_repeats FROM ("
+            + " UNION ALL ".join(parts) + ")")
+
+
+VALUE_FREQUENCIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, value) AS INTEGER) AS rank, value, n_rows FROM (
+  SELECT branch_or_agent_code AS value, count(*) AS n_rows FROM payments WHERE branch_or_agent_code IS NOT NULL
+  GROUP BY branch_or_agent_code ORDER BY n_rows DESC, value LIMIT 10)
+"""
+
+ID_SET_DIFFERENCES_SQL = """
+SELECT 'paid_not_registered' AS "check", id FROM (
+  SELECT DISTINCT beneficiary_id AS id FROM payments WHERE beneficiary_id IS NOT NULL
+  EXCEPT SELECT beneficiary_id FROM registry WHERE beneficiary_id IS NOT NULL)
+UNION ALL
+SELECT 'registered_without_identity', id FROM (
+  SELECT DISTINCT beneficiary_id AS id FROM registry WHERE beneficiary_id IS NOT NULL
+  EXCEPT SELECT linked_beneficiary_id FROM identity_records WHERE linked_beneficiary_id IS NOT NULL)
+UNION ALL
+SELECT 'cnic_not_in_identity', id FROM (
+  SELECT DISTINCT cnic AS id FROM registry WHERE cnic IS NOT NULL
+  EXCEPT SELECT national_id_no FROM identity_records WHERE national_id_no IS NOT NULL)
+"""
+
+CNIC_MISMATCH_REPORT_SQL = """
+SELECT r.row_id, r.beneficiary_id, r.full_name, r.cnic AS registry_cnic, n.national_id_no,
+  n.full_name AS identity_name,
+  regexp_replace(r.cnic, '[^0-9]', '', 'g') = regexp_replace(n.national_id_no, '[^0-9]', '', 'g') AS format_only
+FROM registry r JOIN identity_records n ON r.beneficiary_id = n.linked_beneficiary_id
+WHERE r.cnic IS NOT NULL AND n.national_id_no IS NOT NULL AND r.cnic <> n.national_id_no
+"""
+
+CNIC_LENGTH_CHECK_SQL = """
+SELECT 'registry' AS source, value, CAST(length(value) AS INTEGER) AS length,
+  CAST(length(regexp_replace(value, '[^0-9]', '', 'g')) AS INTEGER) AS n_digits
+FROM (SELECT DISTINCT cnic AS value FROM registry WHERE cnic IS NOT NULL) WHERE length(value) <> 13
+UNION ALL
+SELECT 'identity_records', value, CAST(length(value) AS INTEGER),
+  CAST(length(regexp_replace(value, '[^0-9]', '', 'g')) AS INTEGER)
+FROM (SELECT DISTINCT national_id_no AS value FROM identity_records WHERE national_id_no IS NOT NULL)
+WHERE length(value) <> 13
+"""
+
+NUMERIC_DESCRIBE_SQL = numeric_describe_sql()
+DUPLICATE_COUNTS_SQL = duplicate_counts_sql()

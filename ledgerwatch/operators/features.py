@@ -86,3 +86,40 @@ def covered_ids(shared_signals: DataFrame, clean_payments: DataFrame, match_rows
 def layered_population(features: DataFrame, covered: DataFrame) -> DataFrame:
     """Feature rows of beneficiaries no other validated detector covers (anti join)."""
     return features.join(covered, "beneficiary_id", "left_anti").select(*FEATURE_ROW)
+
+
+# Reference SQL (DuckDB) for the feature build and its audit.
+def _feature_ctes() -> str:
+    from ledgerwatch.operators.clean import CLEAN_PAYMENTS_SQL, CLEAN_REGISTRY_SQL
+
+    return f"""cr AS ({CLEAN_REGISTRY_SQL}), cp AS ({CLEAN_PAYMENTS_SQL}),
+reg AS (SELECT beneficiary_id, row_id, CAST(monthly_income_clean AS DOUBLE) AS income FROM (
+  SELECT *, row_number() OVER (PARTITION BY beneficiary_id ORDER BY row_id) AS _rn FROM cr
+  WHERE beneficiary_id IS NOT NULL) WHERE _rn = 1),
+paid AS (SELECT * FROM cp WHERE beneficiary_id IS NOT NULL),
+kept AS (SELECT disbursement_id, beneficiary_id, CAST(amount_pkr_clean AS DOUBLE) AS raw_amount,
+  CASE WHEN CAST(amount_pkr_clean AS DOUBLE) >= {schemas.PLAUSIBLE_AMOUNT} THEN CAST(amount_pkr_clean AS DOUBLE) END
+    AS amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY disbursement_id ORDER BY row_id) AS _rn FROM paid) WHERE _rn = 1),
+per_ben AS (SELECT beneficiary_id, count(DISTINCT disbursement_id) AS n_payments, avg(amount) AS mean_amount
+  FROM kept GROUP BY beneficiary_id),
+joined AS (SELECT r.row_id, r.beneficiary_id, p.n_payments, p.mean_amount, r.income FROM reg r
+  JOIN per_ben p ON r.beneficiary_id = p.beneficiary_id),
+med AS (SELECT quantile_cont(income, 0.5) AS mi, quantile_cont(mean_amount, 0.5) AS mm FROM joined),
+feat AS (SELECT row_id, beneficiary_id, n_payments, coalesce(mean_amount, mm) AS mean_amount,
+  coalesce(income, mi) AS income FROM joined, med)"""
+
+
+PAYMENT_FEATURES_SQL = f"""WITH {_feature_ctes()}
+SELECT row_id, beneficiary_id, n_payments, mean_amount, income, mean_amount * n_payments AS total_amount,
+  mean_amount / greatest(income, {float(schemas.INCOME_FLOOR)}) AS amount_to_income FROM feat"""
+
+FEATURE_AUDIT_SQL = f"""WITH {_feature_ctes()}
+SELECT (SELECT count(*) FROM cr) AS n_registry_rows, (SELECT count(DISTINCT beneficiary_id) FROM cr) AS n_registry_ids,
+  (SELECT count(*) FROM paid) AS n_payment_rows, (SELECT count(DISTINCT disbursement_id) FROM paid) AS n_payment_ids,
+  (SELECT count(*) FROM kept WHERE raw_amount < {schemas.PLAUSIBLE_AMOUNT}) AS n_suspect_amounts,
+  (SELECT count(*) FROM joined WHERE income IS NULL) AS n_income_imputed,
+  (SELECT count(*) FROM joined WHERE mean_amount IS NULL) AS n_mean_imputed,
+  (SELECT count(*) FROM (SELECT DISTINCT beneficiary_id FROM paid
+     EXCEPT SELECT beneficiary_id FROM cr WHERE beneficiary_id IS NOT NULL)) AS n_unscored_paid,
+  (SELECT count(*) FROM joined) AS n_features"""

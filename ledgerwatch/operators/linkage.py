@@ -262,3 +262,53 @@ def pair_tie_out(match_rows: DataFrame, truth: DataFrame) -> DataFrame:
         F.col("n_flagged").cast("bigint"), F.col("n_truth").cast("bigint"), F.col("tp").cast("bigint"),
         F.when(F.col("n_flagged") > 0, F.col("tp") / F.col("n_flagged")).cast("double").alias("precision"),
         F.when(F.col("n_truth") > 0, F.col("tp") / F.col("n_truth")).cast("double").alias("recall"))
+
+
+# Reference SQL (DuckDB) for identities, blocking and planted pairs.
+def _identities_sql() -> str:
+    from ledgerwatch.operators.clean import CLEAN_REGISTRY_SQL
+
+    stop = ", ".join(f"'{w}'" for w in schemas.NAME_STOPWORDS)
+    toks = "list_filter(string_split_regex(lower(full_name), '\\s+'), lambda t: t <> '')"
+    kept = f"list_filter({toks}, lambda t: NOT list_contains([{stop}], regexp_replace(t, '^[,.]+|[,.]+$', '', 'g')))"
+    letters = f"list_filter(list_transform({kept}, lambda t: regexp_replace(t, '[^a-z]', '', 'g')), lambda t: t <> '')"
+    key = f"nullif(array_to_string(list_transform({letters}, lambda t: t[1]), ''), '')"
+    return f"""cr AS ({CLEAN_REGISTRY_SQL}),
+ids AS (
+  SELECT beneficiary_id, row_id, full_name, address_line, strftime(date_of_birth_clean, '%Y-%m-%d') AS dob_text,
+    {key} AS block_name_key, nullif(lower(trim(city)), '') AS block_city
+  FROM (SELECT *, row_number() OVER (PARTITION BY beneficiary_id ORDER BY row_id) AS _rn FROM cr
+        WHERE NOT is_duplicate_row AND beneficiary_id IS NOT NULL) WHERE _rn = 1
+),
+li AS (SELECT *, substr(dob_text, 1, 4) AS block_year, substr(dob_text, 6, 5) AS block_month_day FROM ids)"""
+
+
+LINKAGE_IDENTITIES_SQL = f"WITH {_identities_sql()} SELECT * FROM li"
+
+_DOB_PAIRS = """SELECT a.beneficiary_id AS beneficiary_id_a, b.beneficiary_id AS beneficiary_id_b FROM li a
+  JOIN li b ON a.dob_text = b.dob_text AND a.beneficiary_id < b.beneficiary_id"""
+
+CANDIDATE_PAIRS_DOB_SQL = f"WITH {_identities_sql()} {_DOB_PAIRS}"
+
+
+def _near_pairs(second: str) -> str:
+    return f"""SELECT a.beneficiary_id AS beneficiary_id_a, b.beneficiary_id AS beneficiary_id_b FROM li a
+  JOIN li b ON a.block_name_key = b.block_name_key AND a.block_city = b.block_city AND a.{second} = b.{second}
+   AND a.beneficiary_id < b.beneficiary_id
+  WHERE a.dob_text IS NOT NULL AND b.dob_text IS NOT NULL AND length(a.dob_text) = length(b.dob_text)
+    AND damerau_levenshtein(a.dob_text, b.dob_text) <= 1"""
+
+
+CANDIDATE_PAIRS_MULTI_SQL = f"""WITH {_identities_sql()}
+SELECT beneficiary_id_a, beneficiary_id_b, bool_or(from_dob) AS from_dob FROM (
+  SELECT *, true AS from_dob FROM ({_DOB_PAIRS})
+  UNION ALL SELECT *, false FROM ({_near_pairs('block_year')})
+  UNION ALL SELECT *, false FROM ({_near_pairs('block_month_day')})
+) GROUP BY beneficiary_id_a, beneficiary_id_b"""
+
+TRUTH_PAIRS_SQL = """
+SELECT DISTINCT least(o, d) AS beneficiary_id_a, greatest(o, d) AS beneficiary_id_b FROM (
+  SELECT trim(original_beneficiary_id) AS o, trim(duplicate_beneficiary_id) AS d FROM planted_cases
+  WHERE fraud_type = 'duplicate_identity')
+WHERE o IS NOT NULL AND d IS NOT NULL AND o <> '' AND d <> '' AND o <> d
+"""
