@@ -278,3 +278,89 @@ def residual_baseline(population: DataFrame, answer_key: DataFrame) -> DataFrame
     return agg.select(*[F.col(c).cast("bigint") for c in ("n_population", "n_planted", "n_flagged", "tp")],
                       _ratio(F.col("tp"), F.col("n_flagged")).alias("precision"),
                       _ratio(F.col("tp"), F.col("n_planted")).alias("recall"))
+
+
+# Reference SQL (DuckDB) for the rule evaluations and the answer-key tables.
+def _prf_sql(flagged: str, truth: str, key: str = "id") -> str:
+    return f"""SELECT n_flagged, n_truth, tp, n_flagged - tp AS fp, n_truth - tp AS fn,
+  CASE WHEN n_flagged > 0 THEN tp / n_flagged ELSE 0.0 END AS precision,
+  CASE WHEN n_truth > 0 THEN tp / n_truth ELSE 0.0 END AS recall,
+  CASE WHEN n_flagged > 0 AND n_truth > 0 AND tp > 0
+       THEN 2 * (tp / n_flagged) * (tp / n_truth) / ((tp / n_flagged) + (tp / n_truth)) ELSE 0.0 END AS f1
+FROM (SELECT (SELECT count(DISTINCT {key}) FROM ({flagged})) AS n_flagged,
+             (SELECT count(DISTINCT {key}) FROM ({truth})) AS n_truth,
+             (SELECT count(*) FROM (SELECT DISTINCT {key} FROM ({flagged}) INTERSECT SELECT DISTINCT {key}
+                                    FROM ({truth}))) AS tp)"""
+
+
+def _key_sql(fraud_type: str, column: str) -> str:
+    return (f"SELECT DISTINCT trim({column}) AS beneficiary_id FROM planted_cases WHERE fraud_type = '{fraud_type}' "
+            f"AND trim({column}) IS NOT NULL AND trim({column}) <> ''")
+
+
+def _rule_ctes() -> str:
+    from ledgerwatch.operators import rules
+
+    shared = rules._signal_sql(rules._SHARED_ACCOUNT_ROWS, "disbursement", "shared_bank_account")
+    orphan = rules._signal_sql(rules._ORPHAN_ROWS, "disbursement", "orphaned_disbursement")
+    cycle = rules._signal_sql(rules._CYCLE_ROWS, "disbursement", "duplicate_cycle_payment")
+    return f"{rules._clean_ctes()}, shared AS ({shared}), orphan AS ({orphan}), cycle AS ({cycle})"
+
+
+def orphan_evaluation_sql() -> str:
+    return (f"WITH {_rule_ctes()} " + _prf_sql("SELECT entity_id AS id FROM orphan",
+                       "SELECT CAST(row_id AS VARCHAR) AS id FROM cp WHERE beneficiary_id IN ("
+                       + _key_sql("orphan_disbursement", "beneficiary_id") + ")"))
+
+
+def shared_account_evaluation_sql() -> str:
+    flagged = ("SELECT DISTINCT p.beneficiary_id AS id FROM shared s JOIN cp p ON s.entity_id = CAST(p.row_id AS VARCHAR)"
+               " WHERE p.beneficiary_id IS NOT NULL")
+    truth = f"SELECT beneficiary_id AS id FROM ({_key_sql('shared_account', 'beneficiary_id')})"
+    hubs = ("SELECT DISTINCT trim(bank_account_number) AS a FROM planted_cases WHERE fraud_type = 'shared_account' "
+            "AND trim(bank_account_number) IS NOT NULL AND trim(bank_account_number) <> ''")
+    fp_hub = (f"SELECT count(*) FROM (({flagged}) EXCEPT ({truth})) f WHERE f.id IN ("
+              f"SELECT beneficiary_id FROM cp WHERE bank_account_number IN ({hubs}))")
+    return (f"WITH {_rule_ctes()}, m AS ({_prf_sql(flagged, truth)}) SELECT *, ({fp_hub}) AS n_fp_paid_from_hub FROM m")
+
+
+def signal_overlap_sql() -> str:
+    return f"""WITH {_rule_ctes()},
+a AS (SELECT DISTINCT entity_id FROM shared), b AS (SELECT DISTINCT entity_id FROM cycle),
+c AS (SELECT (SELECT count(*) FROM a) AS n_shared, (SELECT count(*) FROM b) AS n_duplicate_cycle,
+             (SELECT count(*) FROM (SELECT * FROM a INTERSECT SELECT * FROM b)) AS n_overlap,
+             (SELECT count(*) FROM (SELECT * FROM a UNION SELECT * FROM b)) AS n_union)
+SELECT n_shared, n_duplicate_cycle, n_overlap,
+  CASE WHEN n_duplicate_cycle > 0 THEN 100.0 * n_overlap / n_duplicate_cycle ELSE 0.0 END
+    AS overlap_pct_of_duplicate_cycle,
+  CASE WHEN n_union > 0 THEN CAST(n_overlap AS DOUBLE) / n_union ELSE 0.0 END AS jaccard
+FROM c"""
+
+
+def truth_roles_sql() -> str:
+    hubs = ("SELECT DISTINCT beneficiary_id FROM registry WHERE beneficiary_id IS NOT NULL AND bank_account_number IN ("
+            "SELECT trim(bank_account_number) FROM planted_cases WHERE fraud_type = 'shared_account')")
+    parts = []
+    for p in ("orphan_disbursement", "multivariate_anomaly"):
+        ids = _key_sql(p, "beneficiary_id")
+        parts += [f"SELECT '{p}' AS pattern, 'core' AS role, beneficiary_id FROM ({ids})",
+                  f"SELECT '{p}', 'involved', beneficiary_id FROM ({ids})"]
+    v = _key_sql("shared_account", "beneficiary_id")
+    parts += [f"SELECT 'shared_account', 'core', beneficiary_id FROM ({v})",
+              f"SELECT 'shared_account', 'involved', beneficiary_id FROM ({v})",
+              f"SELECT 'shared_account', 'involved', beneficiary_id FROM ({hubs})"]
+    d = _key_sql("duplicate_identity", "duplicate_beneficiary_id")
+    o = _key_sql("duplicate_identity", "original_beneficiary_id")
+    parts += [f"SELECT 'duplicate_identity', 'core', beneficiary_id FROM ({d})",
+              f"SELECT 'duplicate_identity', 'involved', beneficiary_id FROM ({d})",
+              f"SELECT 'duplicate_identity', 'involved', beneficiary_id FROM ({o})"]
+    return "SELECT DISTINCT * FROM (" + " UNION ALL ".join(parts) + ")"
+
+
+ORPHAN_EVALUATION_SQL = orphan_evaluation_sql()
+SHARED_ACCOUNT_EVALUATION_SQL = shared_account_evaluation_sql()
+SIGNAL_OVERLAP_SQL = signal_overlap_sql()
+TRUTH_ROLES_SQL = truth_roles_sql()
+ANSWER_KEY_SIZES_SQL = f"""WITH t AS ({TRUTH_ROLES_SQL})
+SELECT pattern, count(DISTINCT beneficiary_id) FILTER (WHERE role = 'core') AS n_core,
+  count(DISTINCT beneficiary_id) FILTER (WHERE role = 'involved') AS n_involved FROM t GROUP BY pattern"""

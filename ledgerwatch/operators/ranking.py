@@ -16,9 +16,15 @@ from pyspark.sql import functions as F
 from ledgerwatch import schemas
 from ledgerwatch.functions.ordering import with_rank
 
-QUEUE_ORDER = [F.desc("evidence_score"), F.desc("n_validated_families"), F.desc("n_families"), F.desc("max_score"),
-               F.asc("beneficiary_id")]
-LEGACY_ORDER = [F.desc("n_validated_families"), F.desc("n_families"), F.desc("max_score"), F.asc("beneficiary_id")]
+def queue_order() -> list[Column]:
+    """Evidence, validated families, families, highest raw score (all descending), then id."""
+    return [F.desc("evidence_score"), F.desc("n_validated_families"), F.desc("n_families"), F.desc("max_score"),
+            F.asc("beneficiary_id")]
+
+
+def legacy_order_keys() -> list[Column]:
+    """The older order without evidence weighting."""
+    return [F.desc("n_validated_families"), F.desc("n_families"), F.desc("max_score"), F.asc("beneficiary_id")]
 PRECISION_COLUMNS = ("precision_strict", "precision")
 
 
@@ -110,12 +116,12 @@ def case_queue(long: DataFrame, registry_ids: DataFrame, weights: DataFrame,
     q = per.join(evidence, "beneficiary_id").join(known, "beneficiary_id", "left").select(
         "*", F.bround("_evidence", 6).alias("evidence_score"),
         F.coalesce(F.col("_in"), F.lit(False)).alias("in_registry")).drop("_evidence", "_in")
-    return with_rank(q, QUEUE_ORDER).select(*schemas.QUEUE_COLUMNS)
+    return with_rank(q, queue_order()).select(*schemas.QUEUE_COLUMNS)
 
 
 def legacy_order(queue: DataFrame) -> DataFrame:
     """The queue re-ranked by validated families, families, highest score, id (no evidence weighting)."""
-    return with_rank(queue.drop("rank"), LEGACY_ORDER).select(*schemas.QUEUE_COLUMNS)
+    return with_rank(queue.drop("rank"), legacy_order_keys()).select(*schemas.QUEUE_COLUMNS)
 
 
 def queue_kpis(queue: DataFrame) -> DataFrame:

@@ -159,3 +159,79 @@ def assign_folds(labelled: DataFrame, label: str, n_splits: int, n_repeats: int,
 
 def n_budget_rows(n: int, share: float) -> int:
     return int(math.ceil(n * share))
+
+
+# Reference SQL (DuckDB) for the labelled features and the rule's operating figures.
+def _labelled_sql() -> str:
+    from ledgerwatch.operators.features import _feature_ctes
+
+    ids = " UNION ".join(f"SELECT trim({c}) AS beneficiary_id FROM planted_cases" for c in
+                         ("beneficiary_id", "original_beneficiary_id", "duplicate_beneficiary_id"))
+    hubs = ("SELECT beneficiary_id FROM registry WHERE beneficiary_id IS NOT NULL AND bank_account_number IN ("
+            "SELECT trim(bank_account_number) FROM planted_cases WHERE fraud_type = 'shared_account')")
+    return f"""{_feature_ctes()},
+f AS (SELECT row_id, beneficiary_id, n_payments, mean_amount, income, mean_amount * n_payments AS total_amount,
+  mean_amount / greatest(income, {float(schemas.INCOME_FLOOR)}) AS amount_to_income FROM feat),
+anom AS (SELECT DISTINCT trim(beneficiary_id) AS beneficiary_id FROM planted_cases
+  WHERE fraud_type = 'multivariate_anomaly'),
+anyp AS (SELECT beneficiary_id FROM ({ids}) WHERE beneficiary_id IS NOT NULL AND beneficiary_id <> ''
+  UNION SELECT beneficiary_id FROM ({hubs})),
+lab AS (SELECT f.*, CAST(f.beneficiary_id IN (SELECT beneficiary_id FROM anom) AS INTEGER) AS y_multivariate_anomaly,
+  CAST(f.beneficiary_id IN (SELECT beneficiary_id FROM anyp) AS INTEGER) AS y_any_planted FROM f)"""
+
+
+LABELLED_FEATURES_SQL = f"WITH {_labelled_sql()} SELECT * FROM lab"
+
+RULE_OPERATING_POINT_SQL = f"""WITH {_labelled_sql()},
+c AS (
+  SELECT 'y_multivariate_anomaly' AS label, count(*) FILTER (WHERE n_payments > 6) AS n_flagged,
+    count(*) FILTER (WHERE n_payments > 6 AND y_multivariate_anomaly = 1) AS tp,
+    count(*) FILTER (WHERE y_multivariate_anomaly = 1) AS n_positive FROM lab
+  UNION ALL
+  SELECT 'y_any_planted', count(*) FILTER (WHERE n_payments > 6),
+    count(*) FILTER (WHERE n_payments > 6 AND y_any_planted = 1), count(*) FILTER (WHERE y_any_planted = 1) FROM lab)
+SELECT label, n_flagged, tp, n_positive,
+  CASE WHEN n_flagged > 0 THEN tp / n_flagged ELSE 0.0 END AS precision,
+  CASE WHEN n_positive > 0 THEN tp / n_positive ELSE 0.0 END AS recall FROM c"""
+
+RULE_HITS_AT_BUDGET_SQL = f"""WITH {_labelled_sql()},
+s AS (SELECT CASE WHEN n_payments > 6 THEN 1 ELSE 0 END AS score, y_multivariate_anomaly AS y FROM lab),
+g AS (SELECT count(*) AS n, sum(y) AS pos, count(*) FILTER (WHERE score = 1) AS n1,
+  sum(y) FILTER (WHERE score = 1) AS p1, count(*) FILTER (WHERE score = 0) AS n0,
+  sum(y) FILTER (WHERE score = 0) AS p0 FROM s),
+b AS (SELECT share, CAST(ceil(n * share) AS BIGINT) AS k, g.* FROM g, (VALUES (0.01), (0.05)) t(share)),
+h AS (SELECT share, k, pos, CASE WHEN k <= n1 THEN coalesce(p1, 0) * k / n1
+  ELSE coalesce(p1, 0) + coalesce(p0, 0) * (k - n1) / n0 END AS expected_hits FROM b)
+SELECT CAST(share AS DOUBLE) AS share, k, CAST(expected_hits AS DOUBLE) AS expected_hits,
+  CASE WHEN k > 0 THEN expected_hits / k ELSE 0.0 END AS precision,
+  CASE WHEN pos > 0 THEN expected_hits / pos ELSE 0.0 END AS recall FROM h"""
+
+_SETS_SQL = """
+sa AS (SELECT DISTINCT trim(beneficiary_id) AS id FROM planted_cases WHERE fraud_type = 'shared_account'
+         AND trim(beneficiary_id) <> ''
+       UNION SELECT beneficiary_id FROM registry WHERE beneficiary_id IS NOT NULL AND bank_account_number IN (
+         SELECT trim(bank_account_number) FROM planted_cases WHERE fraud_type = 'shared_account')),
+od AS (SELECT DISTINCT trim(beneficiary_id) AS id FROM planted_cases WHERE fraud_type = 'orphan_disbursement'
+         AND trim(beneficiary_id) <> ''),
+di AS (SELECT trim(original_beneficiary_id) AS id FROM planted_cases WHERE fraud_type = 'duplicate_identity'
+         AND trim(original_beneficiary_id) <> ''
+       UNION SELECT trim(duplicate_beneficiary_id) FROM planted_cases WHERE fraud_type = 'duplicate_identity'
+         AND trim(duplicate_beneficiary_id) <> ''),
+ma AS (SELECT DISTINCT trim(beneficiary_id) AS id FROM planted_cases WHERE fraud_type = 'multivariate_anomaly'
+         AND trim(beneficiary_id) <> ''),
+m AS (SELECT 'shared_account' AS t, id FROM sa WHERE id IS NOT NULL UNION ALL
+      SELECT 'orphan_disbursement', id FROM od WHERE id IS NOT NULL UNION ALL
+      SELECT 'duplicate_identity', id FROM di WHERE id IS NOT NULL UNION ALL
+      SELECT 'multivariate_anomaly', id FROM ma WHERE id IS NOT NULL)"""
+
+ROLE_BREAKDOWN_SQL = f"""WITH {_SETS_SQL},
+sz AS (SELECT t, count(*) AS n FROM m GROUP BY t),
+mm AS (SELECT m.t, m.id, sz.n FROM m JOIN sz USING (t)),
+per AS (SELECT id, arg_min(t, (-n, t)) AS assigned, count(*) AS n_types FROM mm GROUP BY id),
+dim AS (SELECT * FROM (VALUES ('shared_account'), ('orphan_disbursement'), ('duplicate_identity'),
+  ('multivariate_anomaly')) v(fraud_type))
+SELECT fraud_type,
+  (SELECT count(*) FROM per WHERE assigned = fraud_type) AS n_ids,
+  coalesce((SELECT n FROM sz WHERE t = fraud_type), 0) AS n_type_ids,
+  (SELECT count(*) FROM mm JOIN per USING (id) WHERE mm.t = fraud_type AND per.n_types > 1) AS n_overlapping
+FROM dim"""
