@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerwatch import schemas
 from ledgerwatch.functions.ordering import with_rank
 
+
 def queue_order() -> list[Column]:
     """Evidence, validated families, families, highest raw score (all descending), then id."""
     return [F.desc("evidence_score"), F.desc("n_validated_families"), F.desc("n_families"), F.desc("max_score"),
@@ -25,6 +26,8 @@ def queue_order() -> list[Column]:
 def legacy_order_keys() -> list[Column]:
     """The older order without evidence weighting."""
     return [F.desc("n_validated_families"), F.desc("n_families"), F.desc("max_score"), F.asc("beneficiary_id")]
+
+
 PRECISION_COLUMNS = ("precision_strict", "precision")
 
 
