@@ -213,3 +213,26 @@ def filter_queue(queue: DataFrame, min_validated: int = 0, min_families: int = 0
     if search:
         q = q.where(F.lower(F.col("beneficiary_id")).contains(search.lower()))
     return q
+
+
+def case_detail(queue: DataFrame, long: DataFrame, beneficiary_id: str | None = None) -> DataFrame:
+    """Signal rows of one case: the named beneficiary, or the case at rank 1 when none is named."""
+    picked = queue.where(F.col("beneficiary_id") == beneficiary_id) if beneficiary_id else queue.where(
+        F.col("rank") == 1)
+    case = picked.select("rank", "beneficiary_id")
+    return case.join(long, "beneficiary_id").select(
+        "rank", "beneficiary_id", "family", "method", "signal_type", "score", "n_flags").orderBy(
+        "family", "method", "signal_type")
+
+
+def detector_statements(metrics: DataFrame) -> DataFrame:
+    """Per graded detector: group (validated when it has ground truth, heuristic otherwise), whether it is the
+    one-line baseline, flagged count, planted cases found of those graded on, recall, precision and, for precision
+    strictly between 0 and 0.5, the '1 in N flags' figure (N = 1 / precision, one decimal)."""
+    precision = F.col("precision")
+    one_in = F.when((precision > 0) & (precision < 0.5), F.round(F.lit(1.0) / precision, 1))
+    return metrics.select(
+        "detector",
+        F.when(F.col("has_ground_truth"), F.lit("validated")).otherwise(F.lit("heuristic")).alias("metric_group"),
+        F.lower(F.col("detector")).startswith("baseline").alias("is_baseline"),
+        "n_flagged", "tp_core", "core_size", "recall", "precision", one_in.alias("one_in_n_flags"))

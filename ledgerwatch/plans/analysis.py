@@ -244,3 +244,26 @@ def queue_summary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_weights_full(p: Pipeline) -> DataFrame:
     return p.weights
+
+
+# ---------------------------------------------------------------- analyst views over the queue
+
+def queue_filter(spark: SparkSession, data_dir: str, min_validated: int = 1, min_families: int = 2,
+                 family: str | None = None, method: str | None = None, only_unregistered: bool = False,
+                 search: str | None = None) -> DataFrame:
+    """The queue narrowed by an analyst's filters; by default the strongest leads (at least one validated family
+    and evidence from two or more families), in queue order."""
+    p = Pipeline(spark, data_dir)
+    return ranking.filter_queue(p.case_queue, min_validated, min_families, family, method, only_unregistered, search)
+
+
+def case_detail(spark: SparkSession, data_dir: str, beneficiary_id: str | None = None) -> DataFrame:
+    """Every signal row behind one case (by default the case at rank 1), with its family and the case's rank."""
+    p = Pipeline(spark, data_dir)
+    return ranking.case_detail(p.case_queue, p.signals_long, beneficiary_id)
+
+
+def detector_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers behind a plain-language statement per graded detector: validated or heuristic, baseline or
+    not, what it flagged and found, and '1 in N' flags right where precision is below one half."""
+    return ranking.detector_statements(Pipeline(spark, data_dir).detector_metrics)
