@@ -147,6 +147,30 @@ def rule_hits_at_budget(labelled: DataFrame, label: str = "y_multivariate_anomal
                       "precision", "recall")
 
 
+def label_profile(labelled: DataFrame, label: str = "y_multivariate_anomaly", cols: list[str] | None = None,
+                  accuracy: int = 100000) -> DataFrame:
+    """Per label class: rows and the median of each amount feature.  Medians are `percentile_approx` with a bounded
+    sketch per class (rank error at most n / accuracy), so a class of billions of rows never holds all its
+    distinct values in one task."""
+    cols = cols or ["mean_amount", "income", "amount_to_income"]
+    return labelled.groupBy(F.col(label).alias("label")).agg(
+        F.count("*").alias("n_rows"),
+        *[F.percentile_approx(c, 0.5, accuracy).alias(f"median_{c}") for c in cols]).orderBy("label")
+
+
+def budget_ceiling(labelled: DataFrame, label: str = "y_multivariate_anomaly",
+                   shares: list[float] | None = None) -> DataFrame:
+    """Highest recall any ranking can reach when only the top share can be reviewed: k = ceil(n * share) reviewed
+    rows against the number of positives (k / positives, at most 1; null without positives)."""
+    shares = shares or schemas.REVIEW_BUDGETS
+    n = labelled.agg(F.count("*").alias("n"), F.sum(F.col(label).cast("bigint")).alias("positives"))
+    grid = F.explode(F.array(*[F.lit(float(s)) for s in shares])).alias("share")
+    out = n.select("n", F.coalesce("positives", F.lit(0)).cast("bigint").alias("positives"), grid)
+    k = F.ceil(F.col("n") * F.col("share")).cast("bigint")
+    return out.select("share", k.alias("k"), "positives",
+                      F.when(F.col("positives") > 0, F.least(F.lit(1.0), k / F.col("positives"))).alias("max_recall"))
+
+
 def assign_folds(labelled: DataFrame, label: str, n_splits: int, n_repeats: int, seed: int) -> DataFrame:
     """(beneficiary_id, repeat, fold) for repeated stratified k-fold: inside each label class rows are ranked by a
     seeded hash per repeat and dealt round-robin to the folds."""

@@ -114,7 +114,9 @@ class Pipeline:
 
     def _scored(self, population: DataFrame) -> DataFrame:
         model = iforest.fit(population, schemas.FEATURE_COLUMNS, self.n_trees, self.max_samples, self.seed)
-        scored = iforest.score(population, model)
+        # Scores are materialised once: the cut-off percentile and the flags both read them, and scoring is the
+        # one vectorised Python pass over every row.
+        scored = materialise(iforest.score(population, model))
         return materialise(iforest.flag_top(scored, self.contamination))
 
     @cached_property

@@ -48,6 +48,17 @@ def rule_hits_at_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return sup.rule_hits_at_budget(_labelled(Pipeline(spark, data_dir)))
 
 
+def label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median amount features of planted anomalies versus everyone else: what is left to learn once the payment
+    count is removed."""
+    return sup.label_profile(_labelled(Pipeline(spark, data_dir)))
+
+
+def budget_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest recall any model can reach at each review budget, the yardstick for the budget metrics."""
+    return sup.budget_ceiling(_labelled(Pipeline(spark, data_dir)))
+
+
 def _fit_scores(method: str, cols: list[str], train: DataFrame, test: DataFrame, seed: int):
     """Scores of one model fitted on `train` for the rows of `test` (higher = more likely positive)."""
     sup.check_features(cols)

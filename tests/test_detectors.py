@@ -129,3 +129,22 @@ def test_smoothed_weight_of_a_validated_signal(spark):
     w = {r["signal_type"]: r for r in ranking.signal_weights(spark, metrics).collect()}
     assert w["shared_bank_account"]["weight"] == 0.5 and w["shared_bank_account"]["source"] == "measured"
     assert w["cnic_mismatch"]["weight"] == 0.01 and w["orphaned_disbursement"]["weight"] == 0.02
+
+
+def test_label_profile_medians_and_budget_ceiling(spark):
+    rows = [(f"B{i}", float(i), 1000.0 + i, i / 10.0, int(i % 10 == 0)) for i in range(1, 101)]
+    rows.append(("B101", None, None, None, 0))  # missing features are ignored by the median
+    df = spark.createDataFrame(rows, "beneficiary_id string, mean_amount double, income double, "
+                                     "amount_to_income double, y_multivariate_anomaly int")
+    prof = {r["label"]: r for r in sup.label_profile(df).collect()}
+    assert prof[1]["n_rows"] == 10 and prof[0]["n_rows"] == 91
+    # positives are 10, 20, ..., 100: the median sits between the 5th and 6th value
+    assert 50.0 <= prof[1]["median_mean_amount"] <= 60.0
+    negatives = sorted(i for i in range(1, 101) if i % 10)
+    assert negatives[44] <= prof[0]["median_mean_amount"] <= negatives[45]
+
+    ceil = {r["share"]: r for r in sup.budget_ceiling(df).collect()}
+    assert ceil[0.01]["k"] == 2 and ceil[0.01]["max_recall"] == 0.2
+    assert ceil[0.05]["k"] == 6 and ceil[0.05]["positives"] == 10 and ceil[0.05]["max_recall"] == 0.6
+    none = sup.budget_ceiling(df.where("y_multivariate_anomaly = 0")).collect()
+    assert all(r["max_recall"] is None for r in none)
