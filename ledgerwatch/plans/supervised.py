@@ -27,6 +27,12 @@ RULE = "rule_n_payments_gt_6"
 PERM_REPEATS = 10
 
 
+def _pool_size(spark: SparkSession, n_tasks: int) -> int:
+    """Concurrent fold fits: the fits are chains of small jobs whose latency leaves cores idle, so run as many as
+    the cluster has task slots (at least 4), never more than there are folds."""
+    return max(1, min(n_tasks, max(4, spark.sparkContext.defaultParallelism)))
+
+
 def _labelled(p: Pipeline) -> DataFrame:
     return materialise(sup.labelled_features(p.features, p.inp.answer_key, p.clean_registry))
 
@@ -89,7 +95,7 @@ def _split(labelled: DataFrame, folds: DataFrame, target: str, repeat: int, fold
 
 
 def cv_predictions(p: Pipeline, target: str = "y_multivariate_anomaly", n_splits: int = 5, n_repeats: int = 5,
-                   seed: int = 42, workers: int = 4) -> DataFrame:
+                   seed: int = 42, workers: int | None = None) -> DataFrame:
     """Test-fold scores of every (repeat, fold, feature set, method), plus the rule, as one materialised table."""
     labelled = _labelled(p)
     folds = materialise(sup.assign_folds(labelled, target, n_splits, n_repeats, seed))
@@ -113,7 +119,7 @@ def cv_predictions(p: Pipeline, target: str = "y_multivariate_anomaly", n_splits
         return materialise(res)
 
     grid = [(r, f) for r in range(n_repeats) for f in range(n_splits)]
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+    with ThreadPoolExecutor(max_workers=workers or _pool_size(p.spark, len(grid))) as pool:
         parts = list(pool.map(one_fold, grid))
     allp = parts[0]
     for part in parts[1:]:
@@ -183,7 +189,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, target: str = "y_
         return materialise(res)
 
     grid = [(r, f) for r in range(n_repeats) for f in range(n_splits)]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=_pool_size(p.spark, len(grid))) as pool:
         parts = list(pool.map(one_fold, grid))
     allp = parts[0]
     for part in parts[1:]:
