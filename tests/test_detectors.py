@@ -148,3 +148,56 @@ def test_label_profile_medians_and_budget_ceiling(spark):
     assert ceil[0.05]["k"] == 6 and ceil[0.05]["positives"] == 10 and ceil[0.05]["max_recall"] == 0.6
     none = sup.budget_ceiling(df.where("y_multivariate_anomaly = 0")).collect()
     assert all(r["max_recall"] is None for r in none)
+
+
+QUEUE = "rank int, beneficiary_id string, n_validated_families int, n_families int, families string, " \
+        "methods string, in_registry boolean"
+
+
+def test_filter_queue_matches_plain_filters(spark):
+    rows = [(1, "BEN-01", 2, 3, "account, identity, payment", "fuzzy_linkage, rule_based", True),
+            (2, "BEN-02", 1, 2, "account, payment", "rule_based", False),
+            (3, "ben-03", 0, 2, "identity, payment", "rule_based", True),
+            (4, "BEN-04", 1, 1, "anomaly", "isolation_forest", True)]
+    q = spark.createDataFrame(rows, QUEUE)
+
+    def brute(min_v=0, min_f=0, family=None, method=None, unreg=False, search=None):
+        return sorted(r[0] for r in rows if r[2] >= min_v and r[3] >= min_f and (not family or family in r[4])
+                      and (not method or method in r[5]) and (not unreg or not r[6])
+                      and (not search or search.lower() in r[1].lower()))
+
+    cases = [dict(), dict(min_validated=1, min_families=2), dict(family="identity"), dict(method="isolation"),
+             dict(only_unregistered=True), dict(search="BEN-0"), dict(search="03")]
+    for c in cases:
+        got = sorted(r["rank"] for r in ranking.filter_queue(q, **c).collect())
+        want = brute(c.get("min_validated", 0), c.get("min_families", 0), c.get("family"), c.get("method"),
+                     c.get("only_unregistered", False), c.get("search"))
+        assert got == want, c
+
+
+def test_case_detail_and_detector_statements(spark):
+    q = spark.createDataFrame([(1, "B1", 1, 1, "account", "rule_based", True),
+                               (2, "B2", 0, 1, "identity", "rule_based", True)], QUEUE)
+    long = spark.createDataFrame(
+        [("B1", "rule_based", "shared_bank_account", "account", 0.7, 3),
+         ("B1", "isolation_forest", "multivariate_anomaly", "anomaly", 0.61, 1),
+         ("B2", "rule_based", "cnic_mismatch", "identity", 0.95, 1)],
+        "beneficiary_id string, method string, signal_type string, family string, score double, n_flags long")
+    top = [(r["rank"], r["signal_type"]) for r in ranking.case_detail(q, long).collect()]
+    assert top == [(1, "shared_bank_account"), (1, "multivariate_anomaly")]  # ordered by family, then method
+    named = [r["signal_type"] for r in ranking.case_detail(q, long, "B2").collect()]
+    assert named == ["cnic_mismatch"]
+
+    metrics = spark.createDataFrame(
+        [("rule:shared_bank_account", True, 10, 9, 9, 0.9, 1.0),
+         ("baseline:n_payments_gt_6", True, 100, 4, 4, 0.04, 1.0),
+         ("rule:cnic_mismatch", False, 5, None, None, None, None),
+         ("fuzzy:duplicate_identity", True, 4, 0, 2, 0.0, 0.0)],
+        "detector string, has_ground_truth boolean, n_flagged long, tp_core long, core_size long, precision double, "
+        "recall double")
+    out = {r["detector"]: r for r in ranking.detector_statements(metrics).collect()}
+    assert out["rule:shared_bank_account"]["one_in_n_flags"] is None
+    assert out["baseline:n_payments_gt_6"]["one_in_n_flags"] == 25.0 and out["baseline:n_payments_gt_6"]["is_baseline"]
+    assert out["rule:cnic_mismatch"]["metric_group"] == "heuristic"
+    assert out["fuzzy:duplicate_identity"]["one_in_n_flags"] is None
+    assert not out["rule:shared_bank_account"]["is_baseline"]
