@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import merges, minhash, packing, quality, rans
+from ledgerwatch.llm import archives, decontaminate, license_scan, merges, minhash, packing, quality, rans
+from ledgerwatch.llm import fingerprints as prints
+from ledgerwatch.llm import main_text as extraction
 from ledgerwatch.llm.tokens import tokenizer_path
 from ledgerwatch.session import fresh_folder
 from ledgerwatch.sources.tables import read_table
@@ -48,3 +50,42 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = quality.score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", quality.held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def web_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC records in ZIP packages, read the packages back, and return what each record says of its
+    payload."""
+    pages = read_table(spark, data_dir, "pages")
+    written = archives.write_archives(pages, fresh_folder(spark, "packages"), date="2025-01-01T00:00:00Z")
+    read = archives.read_archives(written, dict(pages.dtypes)["page_id"], payloads=False)
+    return read.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, with its likeness to an edited version and to the next document."""
+    return prints.edit_likeness(read_table(spark, data_dir, "documents"))
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    return extraction.extract(pages, extraction.fit(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence wording in every document: where the basic phrases stand, and the labels of phrases and notices."""
+    found = license_scan.scan(read_table(spark, data_dir, "documents"))
+    basic = F.filter("matches", lambda m: m["label"].isin(*license_scan.PHRASES))
+    starts = basic["start"]
+    return found.select(
+        "doc_id", "n_words", F.size(basic).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), _labels(basic).alias("base_labels"), _labels(F.col("matches")).alias("labels"), "score")
+
+
+def _labels(places: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the edits between them."""
+    return decontaminate.benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
