@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.session import fresh_folder
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def staged(df: DataFrame, kind: str) -> DataFrame:
