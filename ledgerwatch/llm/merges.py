@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from ledgerwatch.llm.batches import flat_utf8, slices
-from ledgerwatch.llm.tokens import CACHE_PIECES, distinct_pieces
+from ledgerwatch.llm.tokens import CACHE_PIECES, distinct_pieces, known_places
 
 #: The split pattern of byte-level pre-tokenizers that have none of their own.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -141,24 +142,30 @@ class MergeCounter:
             return np.zeros(len(texts), np.int64)
         if len(self.known) > CACHE_PIECES:
             self.known, self.counts = self.known[:0], self.counts[:0]
-        new = pieces.dictionary.filter(pc.is_null(pc.index_in(pieces.dictionary, value_set=self.known)))
+        at = known_places(pieces.dictionary, self.known)
+        new = pieces.dictionary.filter(pa.array(at >= len(self.known)))
         if len(new):
             self.counts = np.append(self.counts, self.count_pieces(new.to_pylist()))
             self.known = pa.concat_arrays([self.known, new])
-        at = pc.index_in(pieces.dictionary, value_set=self.known).to_numpy()
         total = np.append(0, np.cumsum(self.counts[at[pieces.indices.to_numpy()]]))
         return np.diff(total[np.searchsorted(starts, offsets)])
 
 
+@lru_cache(maxsize=2)
+def counter(path: str) -> MergeCounter:
+    """The counter of a tokenizer file, kept for later tasks of the same worker process."""
+    return MergeCounter(path)
+
+
 def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id, n_bytes and n_tokens of every whole text; a null text counts as empty, other columns are ignored."""
 
     def count(batches):
-        counter = MergeCounter(tokenizer)
+        kept = counter(tokenizer)
         for batch in slices(batches, "text"):
             size = pc.fill_null(pc.binary_length(batch["text"]), 0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], size, pa.array(counter.count(batch["text"]))], ["doc_id", "n_bytes", "n_tokens"])
+                [batch["doc_id"], size, pa.array(kept.count(batch["text"]))], ["doc_id", "n_bytes", "n_tokens"])
 
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {kind}, n_bytes long, n_tokens long")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.batches import slices, staged
-from ledgerwatch.llm.tokens import PieceEncoder
+from ledgerwatch.llm.tokens import encoder
 
 
 class Lengths:
@@ -158,9 +158,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
     """
 
     def cut(batches):
-        encoder = PieceEncoder(tokenizer)
+        kept = encoder(tokenizer)
         for batch in slices(batches, "text"):
-            ids, ends = encoder.encode(batch["text"])
+            ids, ends = kept.encode(batch["text"])
             ids = np.insert(ids, ends[1:], end_id)
             ends = ends + np.arange(len(ends))
             size = np.diff(ends)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.batches import slices
-from ledgerwatch.llm.tokens import PieceEncoder
+from ledgerwatch.llm.tokens import encoder
 
 SCALE = 20
 LANES = 1024
@@ -145,11 +145,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     kind = dict(docs.dtypes)["doc_id"]
 
     def write(batches):
-        encoder = PieceEncoder(tokenizer)
+        kept = encoder(tokenizer)
 
         def rows():
             for batch in slices(batches, "text"):
-                ids, ends = encoder.encode(batch["text"])
+                ids, ends = kept.encode(batch["text"])
                 yield batch["doc_id"].to_pylist(), np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
 
         for block in token_blocks(rows(), TaskContext.get().partitionId()):

@@ -8,6 +8,7 @@ the ids are those of the whole text.  Pieces repeat a lot, which makes this seve
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 
 from ledgerwatch.llm.batches import flat_utf8
 
-CACHE_PIECES = 600_000
+CACHE_PIECES = 1_500_000
 BYTES = np.arange(256)
 IS_SPACE = (BYTES == 32) | ((BYTES >= 9) & (BYTES <= 13))
 IS_ALNUM = np.array([chr(b).isalnum() and b < 128 for b in BYTES])
@@ -58,6 +59,19 @@ def distinct_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Dictionar
     return pieces.dictionary_encode(), starts
 
 
+def known_places(pieces: pa.Array, known: pa.Array) -> np.ndarray:
+    """Where distinct pieces stand in `known`; new ones get the places after it, in their order."""
+    at = pc.index_in(pieces, value_set=known)
+    new = at.is_null().to_numpy(zero_copy_only=False)
+    return np.where(new, len(known) + np.cumsum(new) - 1, at.fill_null(0).to_numpy())
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> PieceEncoder:
+    """The encoder of a tokenizer file, kept for later tasks of the same worker process."""
+    return PieceEncoder(path)
+
+
 class PieceEncoder:
     """Encodes Arrow texts piecewise; `encode` gives the ids of all texts and the offsets between texts.
 
@@ -105,10 +119,10 @@ class PieceEncoder:
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
         if len(self.known) > CACHE_PIECES:
             self._forget()
-        new = pieces.dictionary.filter(pc.is_null(pc.index_in(pieces.dictionary, value_set=self.known)))
-        if len(new):
-            self._learn(new.to_pylist())
-        at = pc.index_in(pieces.dictionary, value_set=self.known).to_numpy()
+        at = known_places(pieces.dictionary, self.known)
+        new = at >= len(self.known)
+        if new.any():
+            self._learn(pieces.dictionary.filter(pa.array(new)).to_pylist())
         ids, ends = gather(self.flat, np.cumsum(self.sizes) - self.sizes, self.sizes, at[pieces.indices.to_numpy()])
         return ids, np.append(0, ends)[np.searchsorted(starts, offsets)]
 
