@@ -1,12 +1,12 @@
 """Main text of web pages by a tree-structured graphical model over their elements.
 
-Every block element of a page is a node that is content or not.  How its tag, names, text length and share of link text
-speak for either, and how often a child is what its parent is, are counted on labelled pages.  On a new page, messages go
+Every block element of a page is a node of one of three kinds: content, something beside it, or a container of both.  How
+its tag, names, text length and share of link text speak for each kind, and which kinds of children a parent has, are
+counted on labelled pages.  On a new page, messages go
 up from the leaves and down from the root (sum-product), which gives each element's marginal probability given the whole
 tree; the text directly inside content elements is the page's main text.
 
-Labelled pages are those that mark their article: elements inside `article` or `main` are content, except those that are
-named as something else.  So the model also reads pages that mark nothing.
+Labelled pages are those that mark their article with `article` or `main`.  So the model also reads pages that mark nothing.
 """
 
 from __future__ import annotations
@@ -44,6 +44,9 @@ ASIDE = {"ad", "ads", "advert", "advertisement", "aside", "banner", "breadcrumb"
          "sponsored", "subscribe", "widget"}
 ARTICLE = {"article", "main"}
 
+#: The kinds of elements.
+KINDS = CONTAINER, BESIDE, CONTENT = 0, 1, 2
+
 MOST_PAGES = 2000
 #: Each word of ASIDE counts as seen this often outside an article, so that a word no labelled page uses has a meaning too.
 KNOWN = 50.0
@@ -125,62 +128,62 @@ def features(node: Node) -> list[str]:
 
 
 def labels(nodes: list[Node]) -> list[int] | None:
-    """1 for each element of a marked article, 0 for the others; None if the page marks none."""
+    """The kind of each element: what lies in an article, what lies in something named as an aside, and the containers
+    around them.  None if the page marks no article."""
     out, marked = [], False
     for node in nodes:
-        inside = out[node.parent] if node.parent >= 0 else 0
-        if node.tag in ARTICLE:
-            inside, marked = 1, True
-        out.append(0 if node.tag in ASIDE or not ASIDE.isdisjoint(node.names) else inside)
+        kind = out[node.parent] if node.parent >= 0 else CONTAINER
+        if node.tag in ASIDE or not ASIDE.isdisjoint(node.names):
+            kind = BESIDE
+        elif node.tag in ARTICLE and kind != BESIDE:
+            kind, marked = CONTENT, True
+        out.append(kind)
     return out if marked else None
 
 
 class ContentModel:
-    """Potentials from counts of (kind, feature or parent's label, own label)."""
+    """Potentials from counts of (feature, own kind) and (parent's kind, own kind)."""
 
     def __init__(self, counts: dict[tuple[str, int], float]):
-        total = [sum(n for (f, y), n in counts.items() if y == label and f.startswith("tag ")) + 1 for label in (0, 1)]
         seen = Counter({k: v for k, v in counts.items() if not k[0].startswith("parent ")})
+        total = [sum(n for (f, y), n in seen.items() if y == kind and f.startswith("tag ")) + KNOWN for kind in KINDS]
         for word in ASIDE:
-            seen[f"tag {word}", 0] += KNOWN
-            seen[f"name {word}", 0] += KNOWN
+            seen[f"tag {word}", BESIDE] += KNOWN
+            seen[f"name {word}", BESIDE] += KNOWN
         for tag in ARTICLE:
-            seen[f"tag {tag}", 1] += KNOWN
-        self.evidence = {
-            f: math.log((seen[f, 1] + SMOOTHING) / (total[1] + KNOWN)) - math.log((seen[f, 0] + SMOOTHING) / (total[0] + KNOWN))
-            for f, _ in list(seen)}
+            seen[f"tag {tag}", CONTENT] += KNOWN
+        self.evidence = {f: [math.log((seen[f, k] + SMOOTHING) / total[k]) for k in KINDS] for f, _ in list(seen)}
         self.child = []
-        for parent in (0, 1):
-            n = [counts.get((f"parent {parent}", label), 0.0) + 1 for label in (0, 1)]
-            self.child.append((n[0] / sum(n), n[1] / sum(n)))
+        for parent in KINDS:
+            n = [counts.get((f"parent {parent}", kind), 0.0) + SMOOTHING for kind in KINDS]
+            self.child.append([x / sum(n) for x in n])
 
     def marginals(self, nodes: list[Node]) -> list[float]:
         """Probability of content for every element, by one sweep up the tree and one down."""
-        (stay0, turn1), (turn0, stay1) = self.child
-        up, sent = [], [(1.0, 1.0)] * len(nodes)
+        (aa, ab, ac), (ba, bb, bc), (ca, cb, cc) = self.child
+        up, sent = [], [(1.0, 1.0, 1.0)] * len(nodes)
         for node in nodes:
-            own = sum(self.evidence.get(f, 0.0) for f in features(node))
-            up.append([1.0, math.exp(max(-30.0, min(30.0, own)))])
+            seen = [e for f in features(node) if (e := self.evidence.get(f))]
+            total = [sum(column) for column in zip(*seen)] or [0.0, 0.0, 0.0]
+            most = max(total)
+            up.append([math.exp(max(t - most, -60.0)) for t in total])
         for i in range(len(nodes) - 1, 0, -1):
-            a, b = up[i]
-            total = a + b
-            a, b = a / total, b / total
-            up[i] = [a, b]
-            sent[i] = m0, m1 = stay0 * a + turn1 * b, turn0 * a + stay1 * b
-            above = up[nodes[i].parent]
-            above[0] *= m0
-            above[1] *= m1
-            if above[0] + above[1] < 1e-200:
-                above[0] *= 1e200
-                above[1] *= 1e200
-        out = [0.0] * len(nodes)  # the page itself is no content
+            x, y, z = up[i]
+            size = x + y + z
+            up[i] = x, y, z = x / size, y / size, z / size
+            sent[i] = m = (aa * x + ab * y + ac * z, ba * x + bb * y + bc * z, ca * x + cb * y + cc * z)
+            above, most = up[nodes[i].parent], max(m)
+            for k in KINDS:
+                above[k] = max(above[k] * m[k] / most, 1e-200)
+        belief = [(1.0, 0.0, 0.0)] * len(nodes)  # the page itself is a container
         for i in range(1, len(nodes)):
-            parent, (m0, m1), (a, b) = out[nodes[i].parent], sent[i], up[i]
-            # what the parent believes without this child's own message
-            p0, p1 = (1 - parent) / m0, parent / m1
-            a, b = a * (p0 * stay0 + p1 * turn0), b * (p0 * turn1 + p1 * stay1)
-            out[i] = b / (a + b)
-        return out
+            # what the parent believes without this child's own message, then what that says of the child
+            p, q, r = (b / m for b, m in zip(belief[nodes[i].parent], sent[i]))
+            x, y, z = up[i]
+            x, y, z = x * (p * aa + q * ba + r * ca), y * (p * ab + q * bb + r * cb), z * (p * ac + q * bc + r * cc)
+            size = x + y + z
+            belief[i] = (x / size, y / size, z / size)
+        return [b[CONTENT] for b in belief]
 
     def text(self, page: str | None) -> str:
         nodes, texts = blocks(page or "")
