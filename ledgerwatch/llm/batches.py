@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.session import fresh_folder
 
-SLICE_BYTES = 4 << 20
+#: Numpy steps over a slice hold about a hundred times its size.
+SLICE_BYTES = 1 << 20
 
 
 def staged(df: DataFrame, kind: str) -> DataFrame:

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from ledgerwatch.llm.batches import flat_utf8, slices
-from ledgerwatch.llm.tokens import CACHE_PIECES, distinct_pieces, known_places
+from ledgerwatch.llm.tokens import CACHE_PIECES, ENCODED_BYTES, distinct_pieces, known_places
 
 #: The split pattern of byte-level pre-tokenizers that have none of their own.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -162,7 +162,7 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def count(batches):
         kept = counter(tokenizer)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             size = pc.fill_null(pc.binary_length(batch["text"]), 0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], size, pa.array(kept.count(batch["text"]))], ["doc_id", "n_bytes", "n_tokens"])

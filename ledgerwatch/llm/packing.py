@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.batches import slices, staged
-from ledgerwatch.llm.tokens import encoder
+from ledgerwatch.llm.tokens import ENCODED_BYTES, encoder
 
 
 class Lengths:
@@ -159,7 +159,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
 
     def cut(batches):
         kept = encoder(tokenizer)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             ids, ends = kept.encode(batch["text"])
             ids = np.insert(ids, ends[1:], end_id)
             ends = ends + np.arange(len(ends))

@@ -106,7 +106,7 @@ def fit(labelled: DataFrame, most: int = MOST_TEXTS) -> tuple[np.ndarray, np.nda
             ends = np.searchsorted(text, np.arange(batch.num_rows + 1))
             for a, b in zip(ends, ends[1:]):
                 x = ratio[feature[a:b]]
-                rows.append((feature[a:b], x / max(np.linalg.norm(x), 1e-12)))
+                rows.append((feature[a:b].astype(np.int32), (x / max(np.linalg.norm(x), 1e-12)).astype(np.float32)))
             label.append(batch["label"].to_numpy())
         if rows:
             w, bias = descend(rows, np.concatenate(label))

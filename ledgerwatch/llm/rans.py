@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.batches import slices
-from ledgerwatch.llm.tokens import encoder
+from ledgerwatch.llm.tokens import ENCODED_BYTES, encoder
 
 SCALE = 20
 LANES = 1024
@@ -148,7 +148,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         kept = encoder(tokenizer)
 
         def rows():
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "text", ENCODED_BYTES):
                 ids, ends = kept.encode(batch["text"])
                 yield batch["doc_id"].to_pylist(), np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends))
 

@@ -17,7 +17,9 @@ import pyarrow.compute as pc
 
 from ledgerwatch.llm.batches import flat_utf8
 
-CACHE_PIECES = 1_500_000
+CACHE_PIECES = 1_000_000
+#: Texts are encoded in larger slices than other steps need, as each slice is looked up among all known pieces.
+ENCODED_BYTES = 4 << 20
 BYTES = np.arange(256)
 IS_SPACE = (BYTES == 32) | ((BYTES >= 9) & (BYTES <= 13))
 IS_ALNUM = np.array([chr(b).isalnum() and b < 128 for b in BYTES])
