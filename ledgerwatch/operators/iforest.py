@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from ledgerwatch import schemas
 
 EULER = 0.5772156649015329
+#: Trees that one task call grows; their samples hold about 2 * psi rows each.
+TREES_PER_GROUP = 16
 NODE_SCHEMA = T.StructType([
     T.StructField("tree_id", T.IntegerType()),
     T.StructField("node_id", T.IntegerType()),
@@ -71,6 +73,9 @@ def _tree_builder(feature_cols: list[str], psi: int, seed: int):
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
 
     def build(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([build_one(tree) for _, tree in pdf.groupby("tree_id")], ignore_index=True)
+
+    def build_one(pdf: pd.DataFrame) -> pd.DataFrame:
         tree_id = int(pdf["tree_id"].iloc[0])
         pdf = pdf.sort_values(["_u", "beneficiary_id"]).head(psi)
         x = pdf[feature_cols].to_numpy(dtype="float64")
@@ -104,7 +109,7 @@ def fit(features: DataFrame, feature_cols: list[str] | None = None, n_trees: int
     n = features.count()
     psi = min(max_samples, n)
     sample = sample_for_trees(features.select("beneficiary_id", *cols), n_trees, psi, seed, n)
-    nodes = sample.groupBy("tree_id").applyInPandas(_tree_builder(cols, psi, seed), NODE_SCHEMA)
+    nodes = sample.groupBy(F.floor(F.col("tree_id") / TREES_PER_GROUP)).applyInPandas(_tree_builder(cols, psi, seed), NODE_SCHEMA)
     table = nodes.toPandas().sort_values(["tree_id", "node_id"])
     return _pack(table, cols, psi)
 

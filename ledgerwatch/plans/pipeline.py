@@ -7,6 +7,7 @@ checkpoint, not from the raw sources, and a stage is never recomputed for each c
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,6 @@ from ledgerwatch.operators import clean, compare, evaluation, features, iforest,
 from ledgerwatch.plans.context import Inputs
 from ledgerwatch.session import work_root
 
-RULE_RUN = "rules-0001"
-LINK_RUN = "linkage-0001"
-IF_STANDARD_RUN = "iforest-standard-0001"
-IF_LAYERED_RUN = "iforest-layered-0001"
-
 
 def materialise(df: DataFrame) -> DataFrame:
     work_root(df.sparkSession)
@@ -38,6 +34,10 @@ class Pipeline:
         self.max_samples = max_samples
         self.seed = seed
         self.blocking = blocking
+        # every run of the pipeline stores its results under ids of its own
+        stamp = uuid.uuid4().hex[:12]
+        self.rule_run, self.linkage_run = f"rules-{stamp}", f"linkage-{stamp}"
+        self.standard_run, self.layered_run = f"anomaly-standard-{stamp}", f"anomaly-layered-{stamp}"
 
     # ---------------------------------------------------------------- clean tables and rules
     @cached_property
@@ -54,7 +54,7 @@ class Pipeline:
 
     @cached_property
     def rule_signals(self) -> DataFrame:
-        return materialise(rules.rule_run(self.clean_registry, self.clean_identity, self.clean_payments, RULE_RUN))
+        return materialise(rules.rule_run(self.clean_registry, self.clean_identity, self.clean_payments, self.rule_run))
 
     @cached_property
     def mapped_rule_signals(self) -> DataFrame:
@@ -96,7 +96,7 @@ class Pipeline:
 
     @cached_property
     def matches(self) -> DataFrame:
-        return materialise(linkage.matches(self.scored_pairs, self.threshold, LINK_RUN))
+        return materialise(linkage.matches(self.scored_pairs, self.threshold, self.linkage_run))
 
     # ---------------------------------------------------------------- features and anomaly detection
     @cached_property
@@ -129,11 +129,11 @@ class Pipeline:
 
     @cached_property
     def anomaly_signals_standard(self) -> DataFrame:
-        return iforest.to_signals(self.scored_standard, IF_STANDARD_RUN)
+        return iforest.to_signals(self.scored_standard, self.standard_run)
 
     @cached_property
     def anomaly_signals_layered(self) -> DataFrame:
-        return iforest.to_signals(self.scored_layered, IF_LAYERED_RUN)
+        return iforest.to_signals(self.scored_layered, self.layered_run)
 
     def anomaly_flag_ids(self, scored: DataFrame) -> DataFrame:
         return scored.where(F.col("is_flagged")).select("beneficiary_id")

@@ -86,24 +86,35 @@ def _fit_scores(method: str, cols: list[str], train: DataFrame, test: DataFrame,
     return pred.select("beneficiary_id", "y", vector_to_array("probability")[1].alias("score")), fitted
 
 
-def _split(labelled: DataFrame, folds: DataFrame, target: str, repeat: int, fold: int):
-    data = labelled.withColumn("y", F.col(target).cast("double"))
-    f = folds.where(F.col("repeat") == repeat)
-    train = data.join(f.where(F.col("fold") != fold).select("beneficiary_id"), "beneficiary_id", "left_semi")
-    test = data.join(f.where(F.col("fold") == fold).select("beneficiary_id"), "beneficiary_id", "left_semi")
-    return train, test
+#: Labelled rows that one partition of the training table holds.
+ROWS_PER_PARTITION = 50_000
+
+
+def _with_folds(labelled: DataFrame, target: str, n_splits: int, n_repeats: int, seed: int) -> DataFrame:
+    """The labelled rows with y and, per repeat, the fold they are tested in (columns fold_0, fold_1, ...).
+
+    Every fit filters this one table.  Small tables lie in few partitions, as a fit runs a job per tree level.
+    """
+    folds = sup.assign_folds(labelled, target, n_splits, n_repeats, seed)
+    wide = folds.groupBy("beneficiary_id").agg(
+        *[F.max(F.when(F.col("repeat") == r, F.col("fold"))).alias(f"fold_{r}") for r in range(n_repeats)])
+    rows = materialise(labelled.withColumn("y", F.col(target).cast("double")).join(wide, "beneficiary_id"))
+    return rows.coalesce(rows.count() // ROWS_PER_PARTITION + 1).persist()
+
+
+def _split(rows: DataFrame, repeat: int, fold: int) -> tuple[DataFrame, DataFrame]:
+    own = F.col(f"fold_{repeat}") == fold
+    return rows.where(~own), rows.where(own)
 
 
 def cv_predictions(p: Pipeline, target: str = "y_multivariate_anomaly", n_splits: int = 5, n_repeats: int = 5,
                    seed: int = 42, workers: int | None = None) -> DataFrame:
     """Test-fold scores of every (repeat, fold, feature set, method), plus the rule, as one materialised table."""
-    labelled = _labelled(p)
-    folds = materialise(sup.assign_folds(labelled, target, n_splits, n_repeats, seed))
+    rows = _with_folds(_labelled(p), target, n_splits, n_repeats, seed)
 
     def one_fold(rf):
         repeat, fold = rf
-        train, test = _split(labelled, folds, target, repeat, fold)
-        train, test = materialise(train), materialise(test)
+        train, test = _split(rows, repeat, fold)
         out = [test.select(F.lit(repeat).alias("repeat"), F.lit(fold).alias("fold"), F.lit("rule").alias(
             "feature_set"), F.lit(RULE).alias("method"), "beneficiary_id", "y",
             (F.col("n_payments") > schemas.MAX_CYCLES).cast("double").alias("score"))]
@@ -124,7 +135,7 @@ def cv_predictions(p: Pipeline, target: str = "y_multivariate_anomaly", n_splits
     allp = parts[0]
     for part in parts[1:]:
         allp = allp.unionByName(part)
-    return materialise(allp)
+    return allp
 
 
 def supervised_cv(spark: SparkSession, data_dir: str, target: str = "y_multivariate_anomaly", n_splits: int = 5,
@@ -164,14 +175,12 @@ def permutation_importance(spark: SparkSession, data_dir: str, target: str = "y_
     """Mean drop in average precision of the boosted trees when one feature of the test fold is shuffled
     (`shuffles` seeded permutations per fold), per (feature set, feature), over all folds."""
     p = Pipeline(spark, data_dir)
-    labelled = _labelled(p)
-    folds = materialise(sup.assign_folds(labelled, target, n_splits, n_repeats, seed))
+    rows = _with_folds(_labelled(p), target, n_splits, n_repeats, seed)
 
     def one_fold(rf):
         repeat, fold = rf
-        train, test = _split(labelled, folds, target, repeat, fold)
-        train, test = materialise(train), materialise(test)
-        rows = []
+        train, test = _split(rows, repeat, fold)
+        drops = []
         for fs, cols in schemas.FEATURE_SETS.items():
             base_scores, model = _fit_scores("gbt", cols, train, test, seed)
             base = sup.group_metrics(base_scores.withColumn("_g", F.lit(1)), ["_g"]).select(
@@ -180,11 +189,11 @@ def permutation_importance(spark: SparkSession, data_dir: str, target: str = "y_
             scored = model.transform(perm).select("feature", "shuffle", "y", vector_to_array("probability")[1]
                                                   .alias("score"))
             m = sup.group_metrics(scored, ["feature", "shuffle"]).crossJoin(base)
-            rows.append(m.select(F.lit(repeat).alias("repeat"), F.lit(fold).alias("fold"),
+            drops.append(m.select(F.lit(repeat).alias("repeat"), F.lit(fold).alias("fold"),
                                  F.lit(fs).alias("feature_set"), "feature", "shuffle",
                                  (F.col("_base") - F.col("pr_auc")).alias("ap_drop")))
-        res = rows[0]
-        for r in rows[1:]:
+        res = drops[0]
+        for r in drops[1:]:
             res = res.unionByName(r)
         return materialise(res)
 

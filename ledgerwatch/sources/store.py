@@ -71,10 +71,10 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     path = table_path(root, table)
     if table in RESULT_TABLES and not path_exists(spark, path):
         return spark.createDataFrame([], RESULT_TABLES[table])
-    df = spark.read.parquet(path)
-    if table in RESULT_TABLES:
-        return df.select(*[f.name for f in RESULT_TABLES[table].fields])
-    return df
+    if table in RESULT_TABLES:  # with its schema, or a run id such as 0042 would come back as a number
+        names = [f.name for f in RESULT_TABLES[table].fields]
+        return spark.read.schema(RESULT_TABLES[table]).parquet(path).select(*names)
+    return spark.read.parquet(path)
 
 
 def append_results(df: DataFrame, root: str, table: str, created_at: datetime | None = None) -> DataFrame:

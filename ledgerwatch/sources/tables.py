@@ -7,8 +7,6 @@ few typed columns (ingest order, household size, arrival time) when a staged all
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +18,7 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` exists on the cluster's file system (local paths, HDFS, object stores)."""
-    if "://" not in path:
-        return os.path.exists(path)
+    """True when `path` exists on the file system that Spark would read it from."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
