@@ -1,24 +1,15 @@
 """Supervised reference-model jobs: labelled features, label roles, the payment-count rule's operating point and
-review-budget hits, repeated stratified cross-validation of MLlib models against the rule, permutation importance
+review-budget hits, repeated stratified cross-validation of three models against the rule, permutation importance
 and the cross-validation summary.
-
-Fold fits are independent Spark jobs; they are submitted from a small thread pool so the cluster runs several at
-once instead of idling between small jobs.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml import Pipeline as MLPipeline
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
-from ledgerwatch.operators import iforest
+from ledgerwatch.operators import fold_models
 from ledgerwatch.operators import supervised as sup
 from ledgerwatch.plans.pipeline import Pipeline, materialise
 
@@ -27,12 +18,6 @@ RULE = "rule_n_payments_gt_6"
 PERM_REPEATS = 10
 
 
-def _pool_size(spark: SparkSession, n_tasks: int) -> int:
-    """Concurrent fold fits: the fits are chains of small jobs whose latency leaves cores idle, so run as many as
-    the cluster has task slots (at least 4), never more than there are folds."""
-    return max(1, min(n_tasks, max(4, spark.sparkContext.defaultParallelism)))
-
-
 def _labelled(p: Pipeline) -> DataFrame:
     return materialise(sup.labelled_features(p.features, p.inp.answer_key, p.clean_registry))
 
@@ -65,77 +50,28 @@ def budget_ceiling(spark: SparkSession, data_dir: str) -> DataFrame:
     return sup.budget_ceiling(_labelled(Pipeline(spark, data_dir)))
 
 
-def _fit_scores(method: str, cols: list[str], train: DataFrame, test: DataFrame, seed: int):
-    """Scores of one model fitted on `train` for the rows of `test` (higher = more likely positive)."""
-    sup.check_features(cols)
-    if method == "iforest":
-        model = iforest.fit(train.select("beneficiary_id", *cols), cols, 300, 256, seed)
-        scored = iforest.score(test.select("beneficiary_id", "y", *cols), model)
-        return scored.select("beneficiary_id", "y", F.col("anomaly_score").alias("score")), None
-    assembler = VectorAssembler(inputCols=cols, outputCol="features")
-    if method == "gbt":
-        est = MLPipeline(stages=[assembler, GBTClassifier(labelCol="y", featuresCol="features", seed=seed)])
-        fitted = est.fit(train)
-    else:
-        pos = train.agg(F.avg("y").alias("r")).first()["r"] or 0.5
-        weighted = train.withColumn("w", F.when(F.col("y") == 1, 0.5 / pos).otherwise(0.5 / (1 - pos)))
-        est = MLPipeline(stages=[assembler, StandardScaler(inputCol="features", outputCol="scaled", withMean=True),
-                                 LogisticRegression(labelCol="y", featuresCol="scaled", weightCol="w")])
-        fitted = est.fit(weighted)
-    pred = fitted.transform(test)
-    return pred.select("beneficiary_id", "y", vector_to_array("probability")[1].alias("score")), fitted
-
-
-#: Labelled rows that one partition of the training table holds.
-ROWS_PER_PARTITION = 50_000
-
-
 def _with_folds(labelled: DataFrame, target: str, n_splits: int, n_repeats: int, seed: int) -> DataFrame:
-    """The labelled rows with y and, per repeat, the fold they are tested in (columns fold_0, fold_1, ...).
-
-    Every fit filters this one table.  Small tables lie in few partitions, as a fit runs a job per tree level.
-    """
+    """The labelled rows with y and, per repeat, the fold they are tested in (columns fold_0, fold_1, ...)."""
     folds = sup.assign_folds(labelled, target, n_splits, n_repeats, seed)
     wide = folds.groupBy("beneficiary_id").agg(
         *[F.max(F.when(F.col("repeat") == r, F.col("fold"))).alias(f"fold_{r}") for r in range(n_repeats)])
-    rows = materialise(labelled.withColumn("y", F.col(target).cast("double")).join(wide, "beneficiary_id"))
-    return rows.coalesce(rows.count() // ROWS_PER_PARTITION + 1).persist()
-
-
-def _split(rows: DataFrame, repeat: int, fold: int) -> tuple[DataFrame, DataFrame]:
-    own = F.col(f"fold_{repeat}") == fold
-    return rows.where(~own), rows.where(own)
+    return materialise(labelled.withColumn("y", F.col(target).cast("double")).join(wide, "beneficiary_id"))
 
 
 def cv_predictions(p: Pipeline, target: str = "y_multivariate_anomaly", n_splits: int = 5, n_repeats: int = 5,
-                   seed: int = 42, workers: int | None = None) -> DataFrame:
+                   seed: int = 42) -> DataFrame:
     """Test-fold scores of every (repeat, fold, feature set, method), plus the rule, as one materialised table."""
+    for cols in schemas.FEATURE_SETS.values():
+        sup.check_features(cols)
     rows = _with_folds(_labelled(p), target, n_splits, n_repeats, seed)
-
-    def one_fold(rf):
-        repeat, fold = rf
-        train, test = _split(rows, repeat, fold)
-        out = [test.select(F.lit(repeat).alias("repeat"), F.lit(fold).alias("fold"), F.lit("rule").alias(
-            "feature_set"), F.lit(RULE).alias("method"), "beneficiary_id", "y",
-            (F.col("n_payments") > schemas.MAX_CYCLES).cast("double").alias("score"))]
-        for fs, cols in schemas.FEATURE_SETS.items():
-            for method in METHODS:
-                scores, _ = _fit_scores(method, cols, train, test, seed)
-                out.append(scores.select(F.lit(repeat).alias("repeat"), F.lit(fold).alias("fold"),
-                                         F.lit(fs).alias("feature_set"), F.lit(method).alias("method"),
-                                         "beneficiary_id", "y", "score"))
-        res = out[0]
-        for o in out[1:]:
-            res = res.unionByName(o)
-        return materialise(res)
-
-    grid = [(r, f) for r in range(n_repeats) for f in range(n_splits)]
-    with ThreadPoolExecutor(max_workers=workers or _pool_size(p.spark, len(grid))) as pool:
-        parts = list(pool.map(one_fold, grid))
-    allp = parts[0]
-    for part in parts[1:]:
-        allp = allp.unionByName(part)
-    return allp
+    n = rows.count()
+    models = fold_models.fit_folds(rows, n, schemas.FEATURE_SETS, METHODS, n_splits, n_repeats, seed)
+    own = F.explode(F.array(*[F.struct(F.lit(r).alias("repeat"), F.col(f"fold_{r}").alias("fold"))
+                              for r in range(n_repeats)])).alias("cell")
+    rule = rows.select("*", own).select(
+        "cell.*", F.lit("rule").alias("feature_set"), F.lit(RULE).alias("method"), "beneficiary_id", "y",
+        (F.col("n_payments") > schemas.MAX_CYCLES).cast("double").alias("score"))
+    return materialise(fold_models.score_folds(rows, n, models, schemas.FEATURE_SETS).unionByName(rule))
 
 
 def supervised_cv(spark: SparkSession, data_dir: str, target: str = "y_multivariate_anomaly", n_splits: int = 5,
@@ -174,58 +110,45 @@ def permutation_importance(spark: SparkSession, data_dir: str, target: str = "y_
                            shuffles: int = PERM_REPEATS) -> DataFrame:
     """Mean drop in average precision of the boosted trees when one feature of the test fold is shuffled
     (`shuffles` seeded permutations per fold), per (feature set, feature), over all folds."""
-    p = Pipeline(spark, data_dir)
-    rows = _with_folds(_labelled(p), target, n_splits, n_repeats, seed)
-
-    def one_fold(rf):
-        repeat, fold = rf
-        train, test = _split(rows, repeat, fold)
-        drops = []
-        for fs, cols in schemas.FEATURE_SETS.items():
-            base_scores, model = _fit_scores("gbt", cols, train, test, seed)
-            base = sup.group_metrics(base_scores.withColumn("_g", F.lit(1)), ["_g"]).select(
-                F.col("pr_auc").alias("_base"))
-            perm = _permuted(test, cols, shuffles, seed + repeat * 1000 + fold)
-            scored = model.transform(perm).select("feature", "shuffle", "y", vector_to_array("probability")[1]
-                                                  .alias("score"))
-            m = sup.group_metrics(scored, ["feature", "shuffle"]).crossJoin(base)
-            drops.append(m.select(F.lit(repeat).alias("repeat"), F.lit(fold).alias("fold"),
-                                 F.lit(fs).alias("feature_set"), "feature", "shuffle",
-                                 (F.col("_base") - F.col("pr_auc")).alias("ap_drop")))
-        res = drops[0]
-        for r in drops[1:]:
-            res = res.unionByName(r)
-        return materialise(res)
-
-    grid = [(r, f) for r in range(n_repeats) for f in range(n_splits)]
-    with ThreadPoolExecutor(max_workers=_pool_size(p.spark, len(grid))) as pool:
-        parts = list(pool.map(one_fold, grid))
-    allp = parts[0]
-    for part in parts[1:]:
-        allp = allp.unionByName(part)
-    per_fold = allp.groupBy("repeat", "fold", "feature_set", "feature").agg(F.avg("ap_drop").alias("drop"))
+    rows = _with_folds(_labelled(Pipeline(spark, data_dir)), target, n_splits, n_repeats, seed)
+    n = rows.count()
+    sets = schemas.FEATURE_SETS
+    models = fold_models.fit_folds(rows, n, sets, ["gbt"], n_splits, n_repeats, seed)
+    fold = ["repeat", "fold", "feature_set"]
+    base = sup.group_metrics(fold_models.score_folds(rows, n, models, sets), fold).select(
+        *fold, F.col("pr_auc").alias("base"))
+    moved = _shuffled(rows, n, n_splits, n_repeats, shuffles, seed)
+    scored = fold_models.score_folds(moved, n * n_repeats * shuffles, models, sets, keep=["feature", "shuffle"])
+    used = F.create_map(*[F.lit(v) for name in sets for v in (name, ",".join(sets[name]))])[F.col("feature_set")]
+    scored = scored.where(F.array_contains(F.split(used, ","), F.col("feature")))
+    drops = sup.group_metrics(scored, [*fold, "feature", "shuffle"]).join(base, fold).withColumn(
+        "drop", F.col("base") - F.col("pr_auc"))
+    per_fold = drops.groupBy(*fold, "feature").agg(F.avg("drop").alias("drop"))
     return per_fold.groupBy("feature_set", "feature").agg(
         F.bround(F.avg("drop"), 4).alias("mean_ap_drop"), F.bround(F.stddev_samp("drop"), 4).alias("std"),
         F.count("*").cast("bigint").alias("n_folds"))
 
 
-def _permuted(test: DataFrame, cols: list[str], shuffles: int, seed: int) -> DataFrame:
-    """The test rows repeated once per (feature, shuffle) with that feature's values permuted by a seeded hash:
-    the value of the row at hash rank j moves to the row at id rank j (ranks within each (feature, shuffle))."""
-    from pyspark.sql import Window
-
-    combos = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.lit(s).alias("shuffle"))
-                                 for c in cols for s in range(shuffles)])).alias("_c")
-    rep = test.select("beneficiary_id", "y", *cols, combos).select("*", "_c.feature", "_c.shuffle").drop("_c")
-    group = Window.partitionBy("feature", "shuffle")
-    a = rep.withColumn("_j", F.row_number().over(group.orderBy("beneficiary_id")))
-    value = None
-    for c in cols:
-        value = F.when(F.col("feature") == c, F.col(c)) if value is None else value.when(F.col("feature") == c,
-                                                                                            F.col(c))
-    h = F.xxhash64(F.lit(seed), F.col("shuffle"), F.col("feature"), F.col("beneficiary_id"))
-    b = rep.select("feature", "shuffle", value.alias("_v"),
-                   F.row_number().over(group.orderBy(h, "beneficiary_id")).alias("_j"))
-    j = a.join(b, ["feature", "shuffle", "_j"])
-    return j.select("feature", "shuffle", "beneficiary_id", "y",
-                    *[F.when(F.col("feature") == c, F.col("_v")).otherwise(F.col(c)).alias(c) for c in cols])
+#: Rows among which one task moves the values of a feature; larger folds are shuffled in random blocks.
+ROWS_PER_SHUFFLE = 100_000
+
+
+def _shuffled(rows: DataFrame, n_rows: int, n_splits: int, n_repeats: int, shuffles: int, seed: int) -> DataFrame:
+    """Each test row once per (repeat, feature, shuffle), with that feature's value taken from another row of its fold:
+    in a random order of the fold every row gets the value of the row before it, and the first that of the last."""
+    cols = schemas.FEATURE_COLUMNS
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(r).alias("repeat"), F.col(f"fold_{r}").alias("fold"), F.lit(c).alias("feature"),
+                 F.col(c).cast("double").alias("value")) for r in range(n_repeats) for c in cols])).alias("cell")
+    times = F.explode(F.sequence(F.lit(0), F.lit(shuffles - 1))).alias("shuffle")
+    copies = rows.select("beneficiary_id", "y", *cols, cells).select("*", "cell.*", times).drop("cell")
+    block = F.pmod(F.xxhash64(F.lit(seed), "shuffle", "beneficiary_id"),
+                   F.lit(n_rows // n_splits // ROWS_PER_SHUFFLE + 1))
+    group = Window.partitionBy("repeat", "fold", "feature", "shuffle", block)
+    order = group.orderBy(F.xxhash64(F.lit(seed), "repeat", "shuffle", "feature", "beneficiary_id"), "beneficiary_id")
+    last = F.last("value").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    moved = copies.withColumn("value", F.coalesce(F.lag("value").over(order), last))
+    return moved.select(
+        "beneficiary_id", "y", "feature", "shuffle",
+        *[F.when(F.col("feature") == c, F.col("value")).otherwise(F.col(c)).alias(c) for c in cols],
+        *[F.when(F.col("repeat") == r, F.col("fold")).alias(f"fold_{r}") for r in range(n_repeats)])
