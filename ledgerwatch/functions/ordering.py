@@ -8,6 +8,8 @@ must be total (end it with a unique key) so the result does not depend on partit
 
 from __future__ import annotations
 
+import math
+
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +50,34 @@ def with_running_totals(df: DataFrame, order: list[Column], values: list[str], p
     return out
 
 
+#: Precision of the sketch that narrows down a percentile, and the most values read back without one.
+SKETCH_ACCURACY = 100_000
+
+
+def exact_percentile(df: DataFrame, column: str, share: float, accuracy: int = SKETCH_ACCURACY) -> float | None:
+    """The interpolated percentile of the non-null values of a column (None without any), exact at every size.
+
+    A sketch of bounded size gives two values with the wanted rank between them; the values below are only counted, and
+    of those between, at most about 8 / accuracy of all, each different one is read back with its count.
+    """
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    around = [max(share - 4 / accuracy, 0.0), min(share + 4 / accuracy, 1.0)]
+    n, (low, high) = values.agg(F.count("*"), F.coalesce(F.percentile_approx("v", around, accuracy),
+                                                         F.array(F.lit(0.0), F.lit(0.0)))).first()
+    if n == 0:
+        return None
+    below = 0
+    if n > accuracy:
+        below = values.where(F.col("v") < low).count()
+        values = values.where(F.col("v").between(low, high))
+    found = values.groupBy("v").count().toPandas().sort_values("v")
+    last = found["count"].cumsum().to_numpy() + below  # rank of each value's last row, from 1
+    position = share * (n - 1)
+    lower, upper = (float(found["v"].iloc[last.searchsorted(rank + 1)]) for rank in (math.floor(position),
+                                                                                     math.ceil(position)))
+    return lower + (upper - lower) * (position - math.floor(position))
+
+
 def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based rank (row number) over the total order `order`."""
     ones = df.withColumn("_one", F.lit(1.0))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
+from ledgerwatch.functions.ordering import exact_percentile
 from ledgerwatch.operators.rules import first_row_per_payment
+from ledgerwatch.session import work_root
 
 FEATURE_ROW = ["row_id", "beneficiary_id", *schemas.FEATURE_COLUMNS]
 
@@ -38,12 +40,11 @@ def _joined(clean_registry: DataFrame, clean_payments: DataFrame) -> DataFrame:
 def payment_features(clean_registry: DataFrame, clean_payments: DataFrame) -> DataFrame:
     """One row per paid, registered beneficiary; NULL income or mean amount is imputed with the median of the
     joined rows (exact, interpolated), then total and amount-to-income (income floored at 1000) follow."""
-    joined = _joined(clean_registry, clean_payments)
-    medians = joined.agg(F.percentile("income", 0.5).alias("_mi"), F.percentile("mean_amount", 0.5).alias("_mm"))
-    j = joined.crossJoin(medians)
-    income = F.coalesce(F.col("income"), F.col("_mi"))
-    mean = F.coalesce(F.col("mean_amount"), F.col("_mm"))
-    out = j.select("row_id", "beneficiary_id", F.col("n_payments").cast("bigint"), mean.alias("mean_amount"),
+    work_root(clean_registry.sparkSession)
+    joined = _joined(clean_registry, clean_payments).checkpoint()
+    income, mean = [F.coalesce(F.col(c), F.lit(exact_percentile(joined, c, 0.5)).cast("double"))
+                    for c in ("income", "mean_amount")]
+    out = joined.select("row_id", "beneficiary_id", F.col("n_payments").cast("bigint"), mean.alias("mean_amount"),
                    income.alias("income"))
     return out.select(
         "row_id", "beneficiary_id", "n_payments", F.col("mean_amount").cast("double"), F.col("income").cast("double"),

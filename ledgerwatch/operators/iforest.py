@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerwatch import schemas
+from ledgerwatch.functions.ordering import exact_percentile
 
 EULER = 0.5772156649015329
 #: Trees that one task call grows; their samples hold about 2 * psi rows each.
@@ -162,8 +163,8 @@ def score(features: DataFrame, model: dict) -> DataFrame:
 
 def flag_top(scored: DataFrame, contamination: float) -> DataFrame:
     """Flag rows scoring strictly above the (1 - contamination) quantile of scores (exact, interpolated)."""
-    cut = scored.agg(F.percentile("anomaly_score", 1.0 - contamination).alias("_cut"))
-    return scored.crossJoin(cut).withColumn("is_flagged", F.col("anomaly_score") > F.col("_cut")).drop("_cut")
+    cut = exact_percentile(scored, "anomaly_score", 1.0 - contamination)
+    return scored.withColumn("is_flagged", F.col("anomaly_score") > F.lit(cut).cast("double"))
 
 
 def to_signals(flagged: DataFrame, run_id: str) -> DataFrame:

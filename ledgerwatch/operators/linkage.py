@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
+from ledgerwatch.functions.ordering import exact_percentile
 from ledgerwatch.functions.similarity import (
     indel_similarity, name_initials, prepare_text, token_sort, within_one_typo,
 )
+from ledgerwatch.session import work_root
 
 PAIR = ["beneficiary_id_a", "beneficiary_id_b"]
 # Upper bound of candidate pairs one task generates for a single block before the block is salted.
@@ -178,12 +180,14 @@ def best_threshold(sweep: DataFrame) -> float:
 def score_separation(scored: DataFrame, truth: DataFrame) -> DataFrame:
     """n, min, median, p90 and max of combined scores for planted and other pairs (exact, interpolated)."""
     spark = scored.sparkSession
-    marked = mark_truth(scored.select(*PAIR, "combined_score"), truth)
+    work_root(spark)
+    marked = mark_truth(scored.select(*PAIR, "combined_score"), truth).checkpoint()
     stats = marked.groupBy("is_true").agg(
         F.count("*").alias("n_pairs"), F.min("combined_score").alias("min_score"),
-        F.percentile("combined_score", 0.5).alias("median_score"),
-        F.percentile("combined_score", 0.9).alias("p90_score"), F.max("combined_score").alias("max_score"))
-    groups = spark.createDataFrame([(True,), (False,)], "is_true boolean")
+        F.max("combined_score").alias("max_score"))
+    groups = spark.createDataFrame(
+        [(kind, *[exact_percentile(marked.where(F.col("is_true") == kind), "combined_score", p) for p in (0.5, 0.9)])
+         for kind in (True, False)], "is_true boolean, median_score double, p90_score double")
     found = marked.agg(F.count_if("is_true").alias("n_truth_found"))
     out = groups.join(stats, "is_true", "left").crossJoin(found)
     return out.select(
@@ -242,14 +246,6 @@ def matches(scored: DataFrame, threshold: float, run_id: str) -> DataFrame:
         (F.col("combined_score") >= threshold).alias("is_flagged"), F.lit(run_id).alias("run_id"))
 
 
-def flagged_match_ids(match_rows: DataFrame) -> DataFrame:
-    """Both members of every flagged pair, distinct."""
-    f = match_rows.where(F.col("is_flagged") & (F.col("match_method") == schemas.FUZZY_SIGNAL))
-    return f.select(F.col("beneficiary_id")).unionByName(
-        f.select(F.col("matched_record_id").alias("beneficiary_id"))).where(
-        F.col("beneficiary_id").isNotNull()).distinct()
-
-
 def pair_tie_out(match_rows: DataFrame, truth: DataFrame) -> DataFrame:
     """Pair-level precision and recall of flagged matches against planted pairs (NULL when undefined)."""
     f = match_rows.where(F.col("is_flagged")).select(

@@ -8,8 +8,6 @@ ROC-AUC, average precision and the expected hits of a review budget are exact.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -181,10 +179,6 @@ def assign_folds(labelled: DataFrame, label: str, n_splits: int, n_repeats: int,
     return ranked.select("beneficiary_id", "repeat", (F.col("_r") % n_splits).cast("int").alias("fold"))
 
 
-def n_budget_rows(n: int, share: float) -> int:
-    return int(math.ceil(n * share))
-
-
 # Reference SQL (DuckDB) for the labelled features and the rule's operating figures.
 def _labelled_sql() -> str:
     from ledgerwatch.operators.features import _feature_ctes

@@ -49,7 +49,8 @@ def anomaly_run(spark: SparkSession, data_dir: str, layered: bool = False, conta
         return signals
     root = root or fresh_folder(spark, "runs")
     store.append_results(signals, root, "fraud_signals")
-    return store.read_table(spark, root, "fraud_signals").where(F.col("run_id") == run_id).drop("created_at")
+    return store.read_table(spark, root, "fraud_signals").where(
+        (F.col("run_id") == run_id) & (F.col("method") == schemas.ANOMALY_METHOD)).drop("created_at")
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str, layered: bool = False) -> DataFrame:

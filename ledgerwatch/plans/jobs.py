@@ -7,6 +7,8 @@ snapshots) write under the shared work root (`spark.checkpoint.dir`) unless a ro
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from ledgerwatch.session import fresh_folder
 from ledgerwatch.sources import ingest, store, tables
 
 DEFAULT_RUN = "run-0001"
+log = logging.getLogger(__name__)
 
 
 # ---------------------------------------------------------------- ingest, clean, load
@@ -65,7 +68,10 @@ def registry_identity_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transform_run(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN, skipped: tuple[str, ...] = (),
                   root: str | None = None) -> DataFrame:
-    """Clean every staged source of the run (staging it first if needed), tolerating skipped spokes."""
+    """Clean every staged source of the run (staging it first if needed), tolerating skipped spokes.
+
+    With identity data, the registry joined to its identity records (and their mismatch flag) is written too.
+    """
     root = root or fresh_folder(spark, "runs")
     staged = {s: ingest.read_staged(spark, root, s, run_id) for s in ingest.SOURCES}
     if staged[schemas.REGISTRY] is None:
@@ -74,7 +80,7 @@ def transform_run(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN,
     rows = []
     reg = staged[schemas.REGISTRY]
     if reg is None:
-        rows.append((schemas.REGISTRY, "failed", 0, 0))
+        rows = [(s, "failed" if s == schemas.REGISTRY else "skipped", 0, 0) for s in ingest.SOURCES]
         run_status = "failed"
     else:
         run_status = "success"
@@ -92,6 +98,8 @@ def transform_run(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN,
             written = store.write_clean(build(), root, table, run_id)
             c = written.agg(F.count("*").alias("n"), F.count_if(F.size("data_quality_flags") > 0).alias("f")).first()
             rows.append((source, "cleaned", int(c["n"]), int(c["f"])))
+            if source == schemas.IDENTITY:
+                store.write_clean(clean.registry_identity_join(reg, staged[source]), root, "registry_identity", run_id)
     out = [(run_id, s, st, run_status, n, f) for (s, st, n, f) in rows]
     return spark.createDataFrame(out, "run_id string, source string, status string, run_status string, "
                                       "n_rows bigint, n_flagged bigint")
@@ -122,6 +130,7 @@ def load_store(spark: SparkSession, inp: Inputs, root: str) -> list[tuple[str, i
             stored = store.overwrite_table(df, root, table, LOAD_COLUMNS[table])
             out.append((table, stored.count(), "LOADED"))
         except Exception:
+            log.exception("loading %s failed", table)
             out.append((table, 0, "FAILED" if table == "beneficiaries" else "PARTIAL"))
             if table == "beneficiaries":
                 return out
@@ -171,13 +180,19 @@ def inactive_payment_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_run(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN, dry_run: bool = False,
              root: str | None = None) -> DataFrame:
-    """Run the six rules; unless dry_run, append the signals with a creation time to the signal table."""
+    """Run the six rules; unless dry_run, append the signals with a creation time to the signal table and their number
+    per type to the run reports."""
     signals = _rule_signals(Inputs(spark, data_dir), run_id)
     if dry_run:
         return signals
     root = root or fresh_folder(spark, "runs")
     store.append_results(signals, root, "fraud_signals")
-    return store.read_table(spark, root, "fraud_signals").where(F.col("run_id") == run_id).drop("created_at")
+    stored = store.read_table(spark, root, "fraud_signals").where(
+        (F.col("run_id") == run_id) & (F.col("method") == schemas.RULE_METHOD)).drop("created_at")
+    counts = stored.groupBy("method", "run_id", F.col("signal_type").alias("metric")).agg(
+        F.count("*").cast("double").alias("value"))
+    store.append_results(counts, root, "run_reports")
+    return stored
 
 
 def rule_signal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,20 +366,24 @@ def blocking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                                     linkage.truth_pairs(inp.answer_key))
 
 
-def linkage_matches(inp: Inputs, mode: str = "multi", run_id: str = DEFAULT_RUN) -> tuple[DataFrame, float]:
-    """Scored pairs of the chosen blocking mode as stored matches at the tuned threshold."""
+def linkage_matches(inp: Inputs, mode: str = "multi", run_id: str = DEFAULT_RUN) -> tuple[DataFrame, DataFrame]:
+    """Scored pairs of the chosen blocking mode as stored matches at the tuned threshold, and that threshold with its
+    metrics as report rows."""
     scored = _checkpointed(_scored(inp, mode))
-    truth = linkage.truth_pairs(inp.answer_key)
-    t = linkage.best_threshold(linkage.threshold_sweep(scored, truth))
-    return linkage.matches(scored, t, run_id), t
+    best = linkage.threshold_sweep(scored, linkage.truth_pairs(inp.answer_key)).where("is_best").drop("is_best").first()
+    report = inp.spark.createDataFrame([(schemas.FUZZY_SIGNAL, k, float(v), run_id) for k, v in best.asDict().items()],
+                                       "method string, metric string, value double, run_id string")
+    return linkage.matches(scored, best["threshold"], run_id), report
 
 
 def linkage_run(spark: SparkSession, data_dir: str, blocking: str = "multi", run_id: str = DEFAULT_RUN,
                 dry_run: bool = False, root: str | None = None) -> DataFrame:
-    """Find duplicate registrations end to end; unless dry_run, append the matches to the match table."""
-    out, _ = linkage_matches(Inputs(spark, data_dir), blocking, run_id)
+    """Find duplicate registrations end to end; unless dry_run, append the matches to the match table and the tuned
+    threshold with its metrics to the run reports."""
+    out, report = linkage_matches(Inputs(spark, data_dir), blocking, run_id)
     if dry_run:
         return out
     root = root or fresh_folder(spark, "runs")
     store.append_results(out, root, "record_linkage_matches")
+    store.append_results(report, root, "run_reports")
     return store.read_table(spark, root, "record_linkage_matches").where(F.col("run_id") == run_id).drop("created_at")

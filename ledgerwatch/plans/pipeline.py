@@ -162,7 +162,13 @@ class Pipeline:
     # ---------------------------------------------------------------- ranking
     @cached_property
     def weights(self) -> DataFrame:
-        return ranking.signal_weights(self.spark, self.detector_metrics, include_anomaly=True)
+        """Signal weights from the metrics of the detectors behind them, so the standard forest isn't fitted for it."""
+        if "detector_metrics" in self.__dict__:
+            return ranking.signal_weights(self.spark, self.detector_metrics, include_anomaly=True)
+        flags = compare.detector_flags(self.mapped_rule_signals, self.matches, self.baseline,
+                                       {compare.IF_LAYERED: self.anomaly_flag_ids(self.scored_layered)})
+        scores = compare.detector_scores(flags, compare.detector_table(self.spark, True, False), self.roles)
+        return ranking.signal_weights(self.spark, materialise(scores), include_anomaly=True)
 
     @cached_property
     def mapped_anomaly_signals(self) -> DataFrame:

@@ -38,6 +38,16 @@ MATCH_SCHEMA = T.StructType([
 ])
 STORE_TABLES = ["beneficiaries", "national_id_records", "disbursements", "record_linkage_matches", "fraud_signals"]
 RESULT_TABLES = {"record_linkage_matches": MATCH_SCHEMA, "fraud_signals": SIGNAL_SCHEMA}
+#: What the runs report about themselves: signals per type, and the tuned linkage threshold with its metrics.
+REPORT_SCHEMA = T.StructType([
+    T.StructField("method", T.StringType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("created_at", T.TimestampType()),
+])
+APPENDED = RESULT_TABLES | {"run_reports": REPORT_SCHEMA}
+RUN_KEYS = {"record_linkage_matches": ["match_method", "run_id"]}
 
 
 def now_utc():
@@ -69,22 +79,22 @@ def empty_result_table(spark: SparkSession, root: str, table: str) -> None:
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     path = table_path(root, table)
-    if table in RESULT_TABLES and not path_exists(spark, path):
-        return spark.createDataFrame([], RESULT_TABLES[table])
-    if table in RESULT_TABLES:  # with its schema, or a run id such as 0042 would come back as a number
-        names = [f.name for f in RESULT_TABLES[table].fields]
-        return spark.read.schema(RESULT_TABLES[table]).parquet(path).select(*names)
+    if table in APPENDED and not path_exists(spark, path):
+        return spark.createDataFrame([], APPENDED[table])
+    if table in APPENDED:  # with its schema, or a run id such as 0042 would come back as a number
+        names = [f.name for f in APPENDED[table].fields]
+        return spark.read.schema(APPENDED[table]).parquet(path).select(*names)
     return spark.read.parquet(path)
 
 
 def append_results(df: DataFrame, root: str, table: str, created_at: datetime | None = None) -> DataFrame:
-    """Append result rows stamped with a creation time to a result table (partitioned by run_id so one run can be
-    read back without scanning the others); re-appending a run replaces that run's partition."""
+    """Append result rows stamped with a creation time to a result table (partitioned by method and run_id so one run
+    can be read back without scanning the others); re-appending a run of a method replaces that run's partition."""
     stamp = created_at or now_utc()
-    cols = [f.name for f in RESULT_TABLES[table].fields]
+    cols = [f.name for f in APPENDED[table].fields]
     out = df.withColumn("created_at", F.lit(stamp).cast("timestamp")).select(*cols)
     path = table_path(root, table)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*RUN_KEYS.get(table, ["method", "run_id"]))
      .parquet(path))
     return out
 
