@@ -42,7 +42,10 @@ def flat_utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that the texts of one slice take about `most` bytes (a longer text stands alone)."""
+    """Cut record batches so that the texts of one slice take about `most` bytes (a longer text stands alone).
+
+    After each batch Arrow gives freed memory back to the system, which idle Python workers would hold on to.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // most
@@ -50,6 +53,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYT
         for a, b in zip(edges, edges[1:]):
             if b > a:
                 yield batch.slice(a, b - a)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def ascii_lower(data: np.ndarray) -> np.ndarray:

@@ -17,7 +17,9 @@ import pyarrow.compute as pc
 
 from ledgerwatch.llm.batches import flat_utf8
 
-CACHE_PIECES = 1_000_000
+CACHE_PIECES = 500_000
+#: The library's results take far more memory than the ids, so new pieces are encoded in lots of this size.
+PIECES_AT_ONCE = 20_000
 #: Texts are encoded in larger slices than other steps need, as each slice is looked up among all known pieces.
 ENCODED_BYTES = 4 << 20
 BYTES = np.arange(256)
@@ -124,7 +126,9 @@ class PieceEncoder:
         at = known_places(pieces.dictionary, self.known)
         new = at >= len(self.known)
         if new.any():
-            self._learn(pieces.dictionary.filter(pa.array(new)).to_pylist())
+            fresh = pieces.dictionary.filter(pa.array(new))
+            for k in range(0, len(fresh), PIECES_AT_ONCE):
+                self._learn(fresh.slice(k, PIECES_AT_ONCE).to_pylist())
         ids, ends = gather(self.flat, np.cumsum(self.sizes) - self.sizes, self.sizes, at[pieces.indices.to_numpy()])
         return ids, np.append(0, ends)[np.searchsorted(starts, offsets)]
 
