@@ -105,6 +105,18 @@ def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise(supervised_cv(spark, data_dir))
 
 
+def not_above(summary: DataFrame) -> DataFrame:
+    """The summary rows of models whose mean isn't above the rule's, with the mean's distance from it."""
+    rows = summary.where(F.col("versus_rule").isin("below", "equal"))
+    return rows.select("target", "feature_set", "method", "metric", "mean", "rule_mean", "versus_rule",
+                       F.bround(F.col("mean") - F.col("rule_mean"), 4).alias("difference"))
+
+
+def models_not_above_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a trained model earns nothing over the payment-count rule, per feature set and metric."""
+    return not_above(cv_summary(spark, data_dir))
+
+
 def permutation_importance(spark: SparkSession, data_dir: str, target: str = "y_multivariate_anomaly",
                            n_splits: int = 5, n_repeats: int = 5, seed: int = 42,
                            shuffles: int = PERM_REPEATS) -> DataFrame:

@@ -29,10 +29,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     """Read one source table; CSV is read with a header and every column as text (no type inference)."""
     path = table_path(data_dir, name, fmt)
     if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        return spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     return spark.read.parquet(path)
 
 
+def source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One source table from its Parquet file or, where only a CSV file was delivered, from that with typed columns."""
+    delivered_as_csv = not path_exists(spark, table_path(data_dir, name)) and path_exists(
+        spark, table_path(data_dir, name, "csv"))
+    return conform(read_table(spark, data_dir, name, "csv"), name) if delivered_as_csv else read_table(spark, data_dir, name)
+
+
 def as_text(df: DataFrame) -> DataFrame:
     """Every column cast to string, names and order kept."""
     return df.select([F.col(c).cast("string").alias(c) for c in df.columns])
@@ -52,17 +59,17 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 
 def registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, schemas.REGISTRY)
+    return source(spark, data_dir, schemas.REGISTRY)
 
 
 def identity_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, schemas.IDENTITY)
+    return source(spark, data_dir, schemas.IDENTITY)
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, schemas.PAYMENTS)
+    return source(spark, data_dir, schemas.PAYMENTS)
 
 
 def answer_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planted-case answer key; only evaluation jobs read it, never a detector."""
-    return read_table(spark, data_dir, schemas.ANSWER_KEY)
+    return source(spark, data_dir, schemas.ANSWER_KEY)
