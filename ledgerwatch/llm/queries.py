@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import archives, decontaminate, license_scan, merges, minhash, packing, quality, rans
+from ledgerwatch.llm import archives, decontaminate, filter_audit, hidden_markov, license_scan, merges, minhash, packing, quality, rans, vector_codes
 from ledgerwatch.llm import fingerprints as prints
 from ledgerwatch.llm import main_text as extraction
 from ledgerwatch.llm.tokens import tokenizer_path
@@ -89,3 +89,22 @@ def _labels(places: Column) -> Column:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with the edits between them."""
     return decontaminate.benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes in every language, at every step of every order in which they can be applied."""
+    return filter_audit.audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every whole embedding as a code of eight codebook entries, with the squared error of the vector and of its label."""
+    coded, codebooks = vector_codes.encode(read_table(spark, data_dir, "embeddings"))
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document under a language model that has not seen the held-out seventh."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scored = hidden_markov.scored(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
