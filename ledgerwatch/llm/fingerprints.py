@@ -1,12 +1,12 @@
 """Document fingerprints by a homomorphic multiset hash, in DataFrame functions only.
 
 Each paragraph is hashed to a wide vector, and a text's fingerprint is the sum of its paragraphs' vectors, each number
-modulo a power of two.  So the order of paragraphs doesn't matter, and a paragraph can be put in or taken out by adding or
+modulo 2^32.  So the order of paragraphs doesn't matter, and a paragraph can be put in or taken out by adding or
 subtracting its vector (`combined`).  The vector has two parts:
 
-* WIDTH numbers modulo 2^32, hashed from the whole paragraph.  Texts with the same paragraphs, each as often, have equal
-  numbers, and others don't.
-* 64 counts modulo 2^21 of the bits set in the hashes of the paragraph's neighbouring word pairs, and the number of pairs.
+* WIDTH numbers hashed from the whole paragraph.  Texts with the same paragraphs, each as often, have equal numbers, and
+  others don't.
+* BITS counts of the bits set in the hashes of the paragraph's neighbouring word pairs, and the number of pairs.
   The cosine between two texts' centred counts estimates how much of their wording they share.
 """
 
@@ -18,22 +18,24 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.batches import staged
 
 WIDTH = 8
-#: Three counts of 21 bits fit one long, so 22 longs hold the counts of 64 bits.
-FIELD = 21
-PACKED = 22
-FIELD_MASK = (1 << FIELD) - 1
-SPREAD = 1 | 1 << FIELD | 1 << 2 * FIELD
-PARTS = WIDTH + PACKED + 1
+BITS = 64
+PARTS = WIDTH + BITS + 1
+MODULUS = 0xFFFFFFFF
+#: Two bits of a hash that are counted in one long: a string has fewer than 2^31 word pairs, so the counts don't meet.
+TWO_BITS = 1 | 1 << 32
 
 
-def _vector() -> list[Column]:
+def _sums() -> list[Column]:
     """Sums over a text's word pairs; the first pair of a paragraph carries the paragraph's own hashes."""
-    mask = F.lit(0xFFFFFFFF)
-    own = [F.sum(F.when(F.col("at") == 0, F.xxhash64("paragraph", F.lit(k)).bitwiseAND(mask)).otherwise(0)).bitwiseAND(mask)
-           for k in range(WIDTH)]
-    counts = [F.sum(F.shiftrightunsigned("pair", k).bitwiseAND(F.lit(SPREAD))) for k in range(PACKED - 1)]
-    last = F.sum(F.shiftrightunsigned("pair", 63))
-    return [*own, *counts, last, F.count("pair")]
+    own = [F.sum(F.when(F.col("at") == 0, F.xxhash64("paragraph", F.lit(k)).bitwiseAND(F.lit(MODULUS))).otherwise(0)) for k in range(WIDTH)]
+    counts = [F.sum(F.shiftrightunsigned("pair", k).bitwiseAND(F.lit(TWO_BITS))) for k in range(BITS // 2)]
+    return [*own, *counts, F.count("pair")]
+
+
+def _vector(sums: list[Column]) -> Column:
+    """All numbers of a fingerprint from `_sums`, each modulo 2^32."""
+    high = [F.shiftrightunsigned(c, 32) for c in sums[WIDTH:-1]]
+    return F.array(*[c.bitwiseAND(F.lit(MODULUS)) for c in [*sums[:-1], *high, sums[-1]]])
 
 
 def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
@@ -47,30 +49,28 @@ def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
     pairs = words.select(*keys, "paragraph", F.posexplode(F.arrays_zip(
         F.col("word").alias("a"), F.slice("word", F.lit(2), F.size("word")).alias("b"))).alias("at", "two"))
     hashed = pairs.select(*keys, "paragraph", "at", F.xxhash64("two.a", "two.b").alias("pair"))
-    sums = [c.alias(f"_{i}") for i, c in enumerate(_vector())]
-    return hashed.groupBy(*keys).agg(*sums).select(*keys, F.array(*[f"_{i}" for i in range(PARTS)]).alias("vector"))
+    sums = _sums()
+    added = hashed.groupBy(*keys).agg(*[c.alias(f"_{i}") for i, c in enumerate(sums)])
+    return added.select(*keys, _vector([F.col(f"_{i}") for i in range(len(sums))]).alias("vector"))
 
 
 def combined(one: Column, other: Column, sign: int = 1) -> Column:
     """The vector of both texts' paragraphs together, or, with sign -1, of the first without those of the second."""
-    both = [one[i] + sign * other[i] for i in range(PARTS)]
-    return F.array(*[v.bitwiseAND(F.lit(0xFFFFFFFF)) if i < WIDTH else v for i, v in enumerate(both)])
+    return F.zip_with(one, other, lambda a, b: (a + sign * b).bitwiseAND(F.lit(MODULUS)))
 
 
 def as_text(vector: Column) -> Column:
     """The fingerprint as a string: all numbers in hexadecimal."""
-    return F.concat_ws("-", *[F.lower(F.hex(vector[i])) for i in range(PARTS)])
+    return F.array_join(F.transform(vector, lambda v: F.lower(F.hex(v))), "-")
 
 
 def likeness(one: Column, other: Column) -> Column:
     """Estimated share of common wording, 0 to 1; 1 for equal fingerprints."""
 
-    def centred(vector: Column) -> list[Column]:
-        fields = [F.shiftrightunsigned(vector[WIDTH + k], FIELD * j).bitwiseAND(F.lit(FIELD_MASK))
-                  for k in range(PACKED - 1) for j in range(3)] + [vector[WIDTH + PACKED - 1]]
-        return [2 * f - vector[PARTS - 1] for f in fields]
+    def centred(vector: Column) -> Column:
+        return F.transform(F.slice(vector, WIDTH + 1, BITS), lambda n: 2 * n - vector[PARTS - 1])
 
-    a, b = F.array(*centred(one)), F.array(*centred(other))
+    a, b = centred(one), centred(other)
     zero = F.lit(0.0)
 
     def dot(x: Column, y: Column) -> Column:

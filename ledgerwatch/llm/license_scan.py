@@ -37,6 +37,39 @@ NOTICES = {
                       "associated documentation files [the software] to deal in {1} software without restriction",
 }
 
+#: Whole licences.  Copyright holders and titles stand before them; names within are replaceable.
+LICENCES = {
+    "bsd-licence": """
+        redistribution and use in source and binary forms with or without modification are permitted provided that the following
+        conditions are met [1] redistributions of source code must retain the above copyright notice this list of conditions and the
+        following disclaimer [2] redistributions in binary form must reproduce the above copyright notice this list of conditions and
+        the following disclaimer in the documentation and or other materials provided with the distribution [[3] neither the name of
+        {12} nor the names of its contributors may be used to endorse or promote products derived from this software without specific
+        prior written permission] this software is provided by {8} as is and any express or implied warranties including but not
+        limited to the implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall
+        {8} be liable for any direct indirect incidental special exemplary or consequential damages including but not limited to
+        procurement of substitute goods or services loss of use data or profits or business interruption however caused and on any
+        theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any way out of
+        the use of this software even if advised of the possibility of such damage""",
+    "isc-licence": """
+        permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted provided
+        that the above copyright notice and this permission notice appear in all copies the software is provided as is and {8}
+        disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness in no
+        event shall {8} be liable for any special direct indirect or consequential damages or any damages whatsoever resulting from
+        loss of use data or profits whether in an action of contract negligence or other tortious action arising out of or in
+        connection with the use or performance of this software""",
+    "mit-licence": """
+        permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+        the software to deal in the software without restriction including without limitation the rights to use copy modify merge
+        publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do
+        so subject to the following conditions the above copyright notice and this permission notice [including the next paragraph]
+        shall be included in all copies or substantial portions of the software the software is provided as is without warranty of any
+        kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and
+        noninfringement in no event shall the authors or copyright holders be liable for any claim damages or other liability whether
+        in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings
+        in the software""",
+}
+
 
 class Automaton:
     """States of one template: `step` gives the states after a word, `accepts` tells whether a match may end."""
@@ -107,7 +140,7 @@ def scan(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
     A-Z is lowered first.  The score is the share of a text's words that lie in some match: 0 without any, 1 for a text
     that is nothing but licence wording.  Null and empty texts have no words; other columns are ignored.
     """
-    templates = templates or PHRASES | NOTICES
+    templates = templates or PHRASES | NOTICES | LICENCES
 
     def search(batches):
         by_word: dict[bytes, list[tuple[str, Automaton]]] = {}

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.batches import slices
 
-#: A comment or declaration, or a tag: closing slash, name, attributes.
-MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A comment, a tag (closing slash, name, attributes) or another declaration.  Quotes count only after an equals sign, what is
+#: never closed reaches to the page's end, and no part is read twice, so the time is linear in the page's length.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 WORD = re.compile(r"[a-z]+")
 
@@ -63,7 +64,7 @@ class Node:
 def blocks(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The block elements of a page, parents first, and its texts in page order with the element each stands in."""
     nodes, texts, stack, run = [Node("", (), -1)], [], [("", 0)], []
-    at, link, length = 0, 0, len(page)
+    at, link, length, opened = 0, 0, len(page), Counter()
 
     def flush() -> None:
         if run:
@@ -95,24 +96,26 @@ def blocks(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         elif tag == "br":
             run.append(" ")
         elif tag in UNSEEN and not closing:
-            end = re.compile(f"</{re.escape(tag)}\\b[^>]*>", re.I).search(page, at)
+            end = re.compile(f"</{re.escape(tag)}\\b[^>]*+(?:>|\\Z)", re.I).search(page, at)
             at = end.end() if end else length
         elif closing:
             flush()
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
+            while opened[tag]:
+                ended, _ = stack.pop()
+                opened[ended] -= 1
+                if ended == tag:
                     break
         elif tag not in EMPTY:
             flush()
             link = 0
             if stack[-1][0] == "p" or stack[-1][0] in SIBLINGS.get(tag, ()):
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
             names = ()
             if attributes:
                 names = tuple(w for value in NAMES.findall(attributes) for w in WORD.findall(value.lower()))
             nodes.append(Node(tag, names, stack[-1][1]))
             stack.append((tag, len(nodes) - 1))
+            opened[tag] += 1
         elif tag == "hr":
             flush()
     flush()

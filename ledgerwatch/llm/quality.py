@@ -1,8 +1,8 @@
 """Quality classifier: n-gram indicators scaled by Naive Bayes log-count ratios, under a linear hinge-loss model.
 
 Features are hashed indicators of single words or marks and of neighbouring pairs; a word that repeats the one before it
-counts as a sign of its own.  Log-count ratios come from every labelled text.  The linear model is fitted by dual coordinate
-descent on at most `most` labelled texts, chosen by a hash of their ids.
+counts as a sign of its own.  Log-count ratios and the linear model, which is fitted by dual coordinate descent, come from about
+MOST_TEXTS labelled texts at most.  They are chosen by a hash of their ids before any text is read.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.batches import ascii_lower, flat_utf8, slices, staged
+from ledgerwatch.llm.batches import ascii_lower, flat_utf8, part_of, slices, staged
 from ledgerwatch.llm.words import STEP, WORD_OR_MARK, mix, run_hashes, runs
 
 #: Bits of a feature's number: weights and counts have 2^FEATURE_BITS entries.
@@ -144,7 +144,11 @@ def held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, text and label of the documents whose quality labels may be learnt from."""
-    known = labels.where(~held_out("doc_id") & F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label"))
-    return docs.select("doc_id", "text").join(known, "doc_id")
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = MOST_TEXTS) -> DataFrame:
+    """doc_id, text and label of about `most` documents at most whose quality labels may be learnt from.
+
+    Only the chosen ids travel to the documents, so no text is shuffled.
+    """
+    known = labels.where(~held_out("doc_id") & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
+    chosen = known.where(part_of(F.col("doc_id"), 1 << 30) < int(min(1.0, most / max(known.count(), 1)) * (1 << 30)))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

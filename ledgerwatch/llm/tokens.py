@@ -96,11 +96,12 @@ class PieceEncoder:
         self.flat, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces.  Those that start with white space are encoded as running text and told apart by the
-        tokens' offsets, which saves the library's cost per call."""
-        running = [i for i, p in enumerate(pieces) if p[0] in " \n\t\r\v\f"]
+        """Encode new pieces.  Those that start with white space and end with a letter or digit are encoded as running text
+        and told apart by the tokens' offsets, which saves the library's cost per call."""
+        joins = [p[0] in " \n\t\r\v\f" and p[-1].isalnum() for p in pieces]
+        running = [i for i, j in enumerate(joins) if j]
+        alone = [i for i, j in enumerate(joins) if not j]
         ids: list = [None] * len(pieces)
-        alone = [i for i, p in enumerate(pieces) if p[0] not in " \n\t\r\v\f"]
         for i, e in zip(alone, self.tokenizer.encode_batch_fast([pieces[i] for i in alone], add_special_tokens=False)):
             ids[i] = e.ids
         groups = [running[k:k + 500] for k in range(0, len(running), 500)]

@@ -5,8 +5,8 @@ of ENTRIES parts, and a vector's code names the nearest entry of each part.  Cod
 refined by alternating assignment and averaging.
 
 Most entries can't be nearest anywhere near a given part.  So each part is looked up by the cell of a coarse grid it lies in:
-an entry stays a candidate of a cell only if its least distance to the cell's box is no more than the smallest of all entries'
-greatest distances.  Candidates are worked out once per cell and kept, and only they are measured exactly.  All arithmetic is
+an entry is no candidate of a cell if another one, that nearest to the middle of the cell's box, is closer everywhere in the
+box.  Candidates are worked out once per cell and kept, and only they are measured exactly.  All arithmetic is
 in whole numbers, so the codes don't depend on how the rows are spread over tasks.
 """
 
@@ -27,7 +27,7 @@ from ledgerwatch.llm.words import STEP, mix
 PARTS, ENTRIES, ROUNDS = 8, 16, 6
 SCALE = 4096
 #: Side of a grid cell, in scaled units.
-CELL = 1024
+CELL = 768
 #: Cells that a task remembers per part position.
 MOST_CELLS = 1 << 16
 #: Larger scaled components could overflow a squared distance.
@@ -66,10 +66,12 @@ class Cells:
 
     def candidates(self, cells: np.ndarray) -> np.ndarray:
         """For every cell and entry, whether it can be nearest to some point of the cell's box."""
-        low, high = cells[:, None] * CELL, cells[:, None] * CELL + CELL - 1
-        least = np.maximum(np.maximum(low - self.entries, self.entries - high), 0)
-        most = np.maximum(np.abs(self.entries - low), np.abs(high - self.entries))
-        return (least ** 2).sum(axis=2) <= (most ** 2).sum(axis=2).min(axis=1, keepdims=True)
+        low, high = cells * CELL, cells * CELL + CELL - 1
+        middle = ((low + high)[:, None] - 2 * self.entries) ** 2
+        rival = self.entries[middle.sum(axis=2).argmin(axis=1)]
+        # how much farther an entry is than the rival changes evenly along each axis, so it is least at one of the ends
+        ahead = [(x[:, None] - self.entries) ** 2 - ((x - rival) ** 2)[:, None] for x in (low, high)]
+        return np.minimum(*ahead).sum(axis=2) <= 0
 
     def nearest(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each part's nearest entry, the lower one of equals, and its squared distance."""
