@@ -173,7 +173,8 @@ def to_signals(flagged: DataFrame, run_id: str) -> DataFrame:
     return rows.select(
         F.col("row_id").cast("string").alias("entity_id"), F.lit("beneficiary").alias("entity_type"),
         F.lit(schemas.ANOMALY_METHOD).alias("method"), F.lit(schemas.ANOMALY_SIGNAL).alias("signal_type"),
-        F.round("anomaly_score", 4).cast("decimal(6,4)").alias("score"), F.lit(run_id).alias("run_id"))
+        F.round("anomaly_score", 4).cast("decimal(6,4)").alias("score"), F.lit(run_id).alias("run_id"),
+        "beneficiary_id")
 
 
 def flagged_profile(flagged: DataFrame, feature_cols: list[str] | None = None) -> DataFrame:

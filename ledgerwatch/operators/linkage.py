@@ -2,9 +2,8 @@
 threshold tuning against planted pairs, and the stored matches.
 
 Candidate pairs come from equi self-joins on blocking keys, never from all pairs.  A block that is very large (one
-date of birth shared by a third of the registry, say) is salted: its left rows are spread over several salt values
-and its right rows replicated to each, so the pairs of one hot block are produced by many tasks, each pair exactly
-once.  Pairs are unordered and written once with beneficiary_id_a < beneficiary_id_b.
+date of birth shared by a third of the registry, say) is dealt out on a square grid: its left rows go to one line of cells
+each and its right rows to one column, so the pairs of one hot block are produced by many tasks, each pair exactly once.  Pairs are unordered and written once with beneficiary_id_a < beneficiary_id_b.
 """
 
 from __future__ import annotations
@@ -48,8 +47,8 @@ def block_pairs(identities: DataFrame, keys: list[str], carry: list[str] | None
                 pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """All unordered pairs of identities equal and non-null on every key in `keys`.
 
-    Block sizes are counted first (map-side combined); a block whose pair count exceeds `pairs_per_task` gets
-    ceil(n*n/pairs_per_task) salts (at most n), so its pair generation spreads over that many join partitions.
+    Block sizes are counted first (map-side combined).  A block of n identities gets a grid with sides of
+    ceil(sqrt(n*n/pairs_per_task)), so a cell makes about `pairs_per_task` pairs, and each row is copied once per side.
     `carry` columns are kept for both sides with suffixes _a/_b.
     """
     carry = carry or []
@@ -58,15 +57,17 @@ def block_pairs(identities: DataFrame, keys: list[str], carry: list[str] | None
         present = present & F.col(k).isNotNull()
     rows = identities.where(present).select("beneficiary_id", *keys, *carry)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
-    salts = F.least(F.col("_n"), F.ceil(F.col("_n") * F.col("_n") / F.lit(pairs_per_task))).cast("int")
-    sized = rows.join(sizes.select(*keys, F.greatest(salts, F.lit(1)).alias("_salts")), keys, "inner")
+    sides = F.ceil(F.col("_n") / F.sqrt(F.lit(float(pairs_per_task)))).cast("int")
+    sized = rows.join(sizes.select(*keys, F.greatest(sides, F.lit(1)).alias("_side")), keys, "inner")
+    own = F.pmod(F.xxhash64("beneficiary_id"), F.col("_side")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_side") - 1))
     left = sized.select(
         F.col("beneficiary_id").alias("beneficiary_id_a"), *keys, *[F.col(c).alias(f"{c}_a") for c in carry],
-        F.pmod(F.xxhash64("beneficiary_id"), F.col("_salts")).cast("int").alias("_salt"))
+        own.alias("_line"), every.alias("_column"))
     right = sized.select(
         F.col("beneficiary_id").alias("beneficiary_id_b"), *keys, *[F.col(c).alias(f"{c}_b") for c in carry],
-        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"))
-    pairs = left.join(right, [*keys, "_salt"], "inner").where(F.col("beneficiary_id_a") < F.col("beneficiary_id_b"))
+        own.alias("_column"), every.alias("_line"))
+    pairs = left.join(right, [*keys, "_line", "_column"], "inner").where(F.col("beneficiary_id_a") < F.col("beneficiary_id_b"))
     return pairs.select(*PAIR, *[f"{c}_a" for c in carry], *[f"{c}_b" for c in carry])
 
 
@@ -236,6 +237,38 @@ def blocking_quality(identities: DataFrame, dob_pairs: DataFrame, multi_pairs: D
         F.when(total > 0, 1 - F.col("n_candidates") / total).cast("double").alias("reduction_ratio"))
 
 
+def typo_recall(identities: DataFrame, answer_key: DataFrame) -> DataFrame:
+    """Per blocking mode, how many planted duplicates would still be found after a typo in the duplicate's date of birth.
+
+    A typo puts another digit in one place so that the date stays one of the calendar.  Every such typo of every pair counts
+    once.  As a typo changes one identity only, each is judged on its own pair: no other pairs are made.  `recall` is the mean
+    over pairs of found typos / typos, 0 for a pair whose duplicate has no date.
+    """
+    pairs = answer_key.where(F.col("fraud_type") == "duplicate_identity").select(
+        F.trim("original_beneficiary_id").alias("original"), F.trim("duplicate_beneficiary_id").alias("duplicate"))
+    pairs = pairs.where((F.col("original") != F.col("duplicate")) & (F.col("original") != "") & (F.col("duplicate") != "")).distinct()
+    keys = identities.select("beneficiary_id", F.struct("dob_text", "block_name_key", "block_city").alias("keys"))
+    known = pairs.join(keys.toDF("original", "a"), "original", "left").join(keys.toDF("duplicate", "b"), "duplicate", "left")
+    date = F.col("b.dob_text")
+    changed = [F.concat(F.substring(date, 1, at), F.lit(str(digit)), F.substring(date, at + 2, 10))
+               for at in (0, 1, 2, 3, 5, 6, 8, 9) for digit in range(10)]
+    typos = known.select("original", "duplicate", "a", "b", F.explode_outer(F.filter(F.array(*changed), lambda d: (
+        d != date) & F.try_to_date(d, "yyyy-MM-dd").isNotNull() & ~d.startswith("0000"))).alias("typo"))
+    same_date = F.col("a.dob_text") == F.col("typo")
+    same_part = (F.substring("a.dob_text", 1, 4) == F.substring("typo", 1, 4)) | (F.substring("a.dob_text", 6, 5) == F.substring("typo", 6, 5))
+    near = (F.col("a.block_name_key") == F.col("b.block_name_key")) & (F.col("a.block_city") == F.col("b.block_city")) & same_part & within_one_typo(
+        F.col("a.dob_text"), F.col("typo"))
+    per_pair = typos.groupBy("original", "duplicate").agg(
+        F.count("typo").alias("n"), F.count_if(same_date).alias("dob"), F.count_if(F.coalesce(same_date, F.lit(False)) | F.coalesce(near, F.lit(False))).alias("multi"))
+    rows = per_pair.select("n", F.explode(F.array(*[F.struct(F.lit(m).alias("mode"), F.col(m).alias("found")) for m in ("dob", "multi")])).alias("m"))
+    modes = identities.sparkSession.createDataFrame([("dob",), ("multi",)], "mode string")
+    share = F.when(F.col("n") > 0, F.col("m.found") / F.col("n")).otherwise(0.0)
+    counted = rows.groupBy(F.col("m.mode").alias("mode")).agg(
+        F.count("*").alias("n_truth"), F.sum("n").alias("n_typos"), F.sum("m.found").alias("n_found"), F.avg(share).alias("recall"))
+    return modes.join(counted, "mode", "left").select(
+        "mode", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_truth", "n_typos", "n_found")], "recall")
+
+
 def matches(scored: DataFrame, threshold: float, run_id: str) -> DataFrame:
     """Stored matches: pairs with combined score >= 0.50, rounded to 4 places, flagged at the tuned threshold."""
     kept = scored.where(F.col("combined_score") >= schemas.MIN_STORED_SCORE)

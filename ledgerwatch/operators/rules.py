@@ -1,13 +1,14 @@
 """Rule-based fraud signals over the clean tables.
 
 Every rule is a grouped count or an existence join; each returns one row per flagged entity with the columns
-(entity_id, entity_type, signal_type, score), where entity_id is the flagged row's row_id as decimal text.
+(entity_id, entity_type, signal_type, score, beneficiary_id), where entity_id is the flagged row's row_id as decimal text
+and beneficiary_id the row's own, so that signals can be read without the tables they came from.
 Identifiers compare as exact text and a NULL key never matches or groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
@@ -17,13 +18,13 @@ RUN_COLUMNS = ["entity_id", "entity_type", "method", "signal_type", "score", "ru
 
 
 def _signals(rows: DataFrame, entity_type: str, signal_type: str) -> DataFrame:
-    """Project flagged rows to signal rows, one per row_id."""
+    """Project flagged rows (row_id, beneficiary_id) to signal rows, one per row_id."""
     score = F.lit(schemas.RULE_SCORES[signal_type]).cast("decimal(6,4)")
     return (
-        rows.select(F.col("row_id").cast("string").alias("entity_id"))
-        .distinct()
+        rows.groupBy(F.col("row_id").cast("string").alias("entity_id"))
+        .agg(F.min("beneficiary_id").alias("beneficiary_id"))
         .select("entity_id", F.lit(entity_type).alias("entity_type"), F.lit(signal_type).alias("signal_type"),
-                score.alias("score"))
+                score.alias("score"), "beneficiary_id")
     )
 
 
@@ -131,7 +132,8 @@ def all_rules(clean_registry: DataFrame, clean_identity: DataFrame | None, clean
 def with_run(signals: DataFrame, method: str, run_id: str) -> DataFrame:
     """Attach the detecting method and the run id."""
     return signals.select(
-        "entity_id", "entity_type", F.lit(method).alias("method"), "signal_type", "score", F.lit(run_id).alias("run_id")
+        "entity_id", "entity_type", F.lit(method).alias("method"), "signal_type", "score", F.lit(run_id).alias("run_id"),
+        "beneficiary_id"
     )
 
 
@@ -142,7 +144,7 @@ def rule_run(clean_registry: DataFrame, clean_identity: DataFrame | None, clean_
 
 
 def signal_beneficiaries(signals: DataFrame, clean_registry: DataFrame, clean_payments: DataFrame) -> DataFrame:
-    """Map signal rows to business ids: a beneficiary entity through the registry row, a disbursement entity through
+    """Map signal rows that don't name a beneficiary to business ids: a beneficiary entity through the registry row, a disbursement entity through
     the payment row; unmatched ids that look like a beneficiary id ('BEN-…') stand for themselves."""
     reg = clean_registry.select(F.col("row_id").cast("string").alias("_rid"), F.col("beneficiary_id").alias("_reg_id"))
     pay = clean_payments.select(F.col("row_id").cast("string").alias("_pid"), F.col("beneficiary_id").alias("_pay_id"))
@@ -152,14 +154,17 @@ def signal_beneficiaries(signals: DataFrame, clean_registry: DataFrame, clean_pa
         F.col("entity_type") == "disbursement", F.col("_pay_id"))
     fallback = F.when(F.col("entity_id").startswith("BEN-"), F.col("entity_id"))
     bid = F.coalesce(looked_up, fallback)
-    return s.select(*signals.columns, bid.alias("beneficiary_id")).withColumn(
-        "mapped", F.col("beneficiary_id").isNotNull())
+    return with_mapped(s.select(*signals.columns, bid.alias("beneficiary_id")))
 
 
-def signal_counts(signals: DataFrame, clean_registry: DataFrame, clean_payments: DataFrame) -> DataFrame:
+def with_mapped(signals: DataFrame) -> DataFrame:
+    """Add mapped: the signal belongs to a known beneficiary id."""
+    return signals.withColumn("mapped", F.col("beneficiary_id").isNotNull())
+
+
+def signal_counts(signals: DataFrame) -> DataFrame:
     """Per signal type: signal rows and distinct non-null beneficiary ids of the flagged rows."""
-    mapped = signal_beneficiaries(signals, clean_registry, clean_payments)
-    return mapped.groupBy("signal_type").agg(
+    return signals.groupBy("signal_type").agg(
         F.count("*").alias("n_rows"), F.countDistinct("beneficiary_id").alias("n_beneficiaries"))
 
 
@@ -179,10 +184,6 @@ def signal_explorer(mapped: DataFrame, signal_types: list[str] | None = None) ->
         F.max("score").cast("decimal(6,4)").alias("max_score"))
 
 
-def count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
-
-
 # Reference SQL (DuckDB) stating what each rule returns, built on the cleaning SQL.
 def _clean_ctes() -> str:
     from ledgerwatch.operators.clean import CLEAN_IDENTITY_RECORDS_SQL, CLEAN_PAYMENTS_SQL, CLEAN_REGISTRY_SQL

@@ -6,22 +6,34 @@ Spark reuses identical exchanges inside a query.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.operators import clean
 from ledgerwatch.sources import tables
 
 
 class Inputs:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """With `as_of`, payments and registrations that arrived at that moment or later are left out."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, as_of: datetime | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.as_of = as_of
+
+    def _arrived(self, df: DataFrame) -> DataFrame:
+        return df if self.as_of is None else df.where(F.col("ingested_at") < F.lit(self.as_of).cast("timestamp"))
 
     @cached_property
     def registry(self) -> DataFrame:
-        return tables.registry(self.spark, self.data_dir)
+        rows = tables.registry(self.spark, self.data_dir)
+        if self.as_of is None:
+            return rows
+        arrived = self._arrived(tables.registry_arrivals(self.spark, self.data_dir))
+        return rows.join(arrived.select("beneficiary_id").distinct(), "beneficiary_id", "left_semi").select(rows.columns)
 
     @cached_property
     def identity(self) -> DataFrame:
@@ -29,7 +41,7 @@ class Inputs:
 
     @cached_property
     def payments(self) -> DataFrame:
-        return tables.payments(self.spark, self.data_dir)
+        return self._arrived(tables.payments(self.spark, self.data_dir))
 
     @cached_property
     def answer_key(self) -> DataFrame:

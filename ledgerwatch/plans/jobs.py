@@ -8,12 +8,13 @@ snapshots) write under the shared work root (`spark.checkpoint.dir`) unless a ro
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
-from ledgerwatch.operators import clean, explore, linkage, rules
+from ledgerwatch.operators import clean, explore, groups, linkage, rules
 from ledgerwatch.plans.context import Inputs
 from ledgerwatch.session import fresh_folder
 from ledgerwatch.sources import ingest, store, tables
@@ -31,14 +32,14 @@ def ingest_sources(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN
 
 def source_profile(spark: SparkSession, data_dir: str, table: str = schemas.REGISTRY) -> DataFrame:
     """Null profile of one raw source."""
-    return ingest.source_profile(tables.as_text(tables.read_table(spark, data_dir, table)))
+    return ingest.source_profile(tables.as_text(tables.source(spark, data_dir, table)))
 
 
 def column_drift(spark: SparkSession, data_dir: str, table: str = schemas.REGISTRY,
                  expected: list[str] | None = None) -> DataFrame:
     """Columns of a source missing from its expected list (core plus optional), and the reverse."""
     exp = expected or schemas.CORE_COLUMNS[table] + schemas.OPTIONAL_COLUMNS[table]
-    return ingest.column_drift(tables.read_table(spark, data_dir, table), exp)
+    return ingest.column_drift(tables.source(spark, data_dir, table), exp)
 
 
 def clean_registry(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN, root: str | None = None) -> DataFrame:
@@ -153,42 +154,42 @@ def _rule_signals(inp: Inputs, run_id: str = DEFAULT_RUN) -> DataFrame:
 
 
 def duplicate_cnic_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.duplicate_cnic(Inputs(spark, data_dir).clean_registry)
+    return rules.duplicate_cnic(Inputs(spark, data_dir).clean_registry).select(*rules.SIGNAL_COLUMNS)
 
 
 def shared_account_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.shared_account(Inputs(spark, data_dir).clean_payments)
+    return rules.shared_account(Inputs(spark, data_dir).clean_payments).select(*rules.SIGNAL_COLUMNS)
 
 
 def orphaned_payment_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.orphaned_payment(Inputs(spark, data_dir).clean_payments)
+    return rules.orphaned_payment(Inputs(spark, data_dir).clean_payments).select(*rules.SIGNAL_COLUMNS)
 
 
 def cnic_mismatch_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return rules.cnic_mismatch(inp.clean_registry, inp.clean_identity)
+    return rules.cnic_mismatch(inp.clean_registry, inp.clean_identity).select(*rules.SIGNAL_COLUMNS)
 
 
 def duplicate_cycle_payment_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.duplicate_cycle_payment(Inputs(spark, data_dir).clean_payments)
+    return rules.duplicate_cycle_payment(Inputs(spark, data_dir).clean_payments).select(*rules.SIGNAL_COLUMNS)
 
 
 def inactive_payment_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return rules.inactive_payment(inp.clean_payments, inp.clean_registry)
+    return rules.inactive_payment(inp.clean_payments, inp.clean_registry).select(*rules.SIGNAL_COLUMNS)
 
 
 def rule_run(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN, dry_run: bool = False,
-             root: str | None = None) -> DataFrame:
+             root: str | None = None, as_of: datetime | None = None) -> DataFrame:
     """Run the six rules; unless dry_run, append the signals with a creation time to the signal table and their number
-    per type to the run reports."""
-    signals = _rule_signals(Inputs(spark, data_dir), run_id)
+    per type to the run reports.  With `as_of`, the run sees only what had arrived before that moment."""
+    signals = _rule_signals(Inputs(spark, data_dir, as_of), run_id)
     if dry_run:
-        return signals
+        return signals.select(*rules.RUN_COLUMNS)
     root = root or fresh_folder(spark, "runs")
     store.append_results(signals, root, "fraud_signals")
     stored = store.read_table(spark, root, "fraud_signals").where(
-        (F.col("run_id") == run_id) & (F.col("method") == schemas.RULE_METHOD)).drop("created_at")
+        (F.col("run_id") == run_id) & (F.col("method") == schemas.RULE_METHOD)).select(*rules.RUN_COLUMNS)
     counts = stored.groupBy("method", "run_id", F.col("signal_type").alias("metric")).agg(
         F.count("*").cast("double").alias("value"))
     store.append_results(counts, root, "run_reports")
@@ -197,19 +198,18 @@ def rule_run(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN, dry_
 
 def rule_signal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return rules.signal_counts(_rule_signals(inp), inp.clean_registry, inp.clean_payments)
+    return rules.signal_counts(_rule_signals(inp))
 
 
 def signals_to_business_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    mapped = rules.signal_beneficiaries(_rule_signals(inp), inp.clean_registry, inp.clean_payments)
+    mapped = rules.signal_beneficiaries(_rule_signals(inp).drop("beneficiary_id"), inp.clean_registry, inp.clean_payments)
     return mapped.select("entity_id", "entity_type", "signal_type", "beneficiary_id", "mapped")
 
 
 def signal_explorer(spark: SparkSession, data_dir: str, signal_types: list[str] | None = None) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    mapped = rules.signal_beneficiaries(_rule_signals(inp), inp.clean_registry, inp.clean_payments)
-    return rules.signal_explorer(mapped, signal_types)
+    return rules.signal_explorer(_rule_signals(inp), signal_types)
 
 
 def payment_count_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,8 +232,7 @@ def run_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         entries += [F.struct(F.lit("flag_rate").alias("kind"), F.lit(f"{table}.{f}").alias("name"),
                              F.col(f).alias("value")) for f in flags]
         parts.append(wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*"))
-    mapped = rules.signal_beneficiaries(_rule_signals(inp), inp.clean_registry, inp.clean_payments)
-    sig = mapped.groupBy("method", "signal_type").agg(F.countDistinct("beneficiary_id").cast("double").alias("value"))
+    sig = _rule_signals(inp).groupBy("method", "signal_type").agg(F.countDistinct("beneficiary_id").cast("double").alias("value"))
     parts.append(sig.select(F.lit("signal").alias("kind"), F.concat_ws(".", "method", "signal_type").alias("name"),
                             "value"))
     out = parts[0]
@@ -273,7 +272,7 @@ def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_frequencies(spark: SparkSession, data_dir: str, table: str = schemas.PAYMENTS,
                       column: str = "branch_or_agent_code") -> DataFrame:
-    return explore.value_frequencies(tables.read_table(spark, data_dir, table), column)
+    return explore.value_frequencies(tables.source(spark, data_dir, table), column)
 
 
 def id_set_differences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,6 +365,19 @@ def blocking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                                     linkage.truth_pairs(inp.answer_key))
 
 
+def linkage_blocking_recall_with_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of planted duplicates that each blocking mode still finds when the duplicate's date of birth has a typo."""
+    inp = Inputs(spark, data_dir)
+    return linkage.typo_recall(_identities(inp), inp.answer_key)
+
+
+def linked_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone who is linked to others, directly or through a chain, by accounts, identity numbers or duplicate registrations."""
+    inp = Inputs(spark, data_dir)
+    found, _ = linkage_matches(inp)
+    return groups.linked_groups(groups.shared_values(inp.registry, inp.payments, found))
+
+
 def linkage_matches(inp: Inputs, mode: str = "multi", run_id: str = DEFAULT_RUN) -> tuple[DataFrame, DataFrame]:
     """Scored pairs of the chosen blocking mode as stored matches at the tuned threshold, and that threshold with its
     metrics as report rows."""

@@ -58,7 +58,7 @@ class Pipeline:
 
     @cached_property
     def mapped_rule_signals(self) -> DataFrame:
-        return materialise(rules.signal_beneficiaries(self.rule_signals, self.clean_registry, self.clean_payments))
+        return rules.with_mapped(self.rule_signals)
 
     def rule_signals_of(self, signal_type: str) -> DataFrame:
         return self.rule_signals.where(F.col("signal_type") == signal_type)
@@ -172,7 +172,7 @@ class Pipeline:
 
     @cached_property
     def mapped_anomaly_signals(self) -> DataFrame:
-        return rules.signal_beneficiaries(self.anomaly_signals_layered, self.clean_registry, self.clean_payments)
+        return rules.with_mapped(self.anomaly_signals_layered)
 
     @cached_property
     def signals_long(self) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: ANSI casts (dirty text goes through try_* functions), AQE with skew-join
 # splitting, UTC timestamps, Arrow for the few vectorised Python steps.
@@ -59,3 +59,13 @@ def fresh_folder(spark: SparkSession, kind: str) -> str:
     import uuid
 
     return f"{work_root(spark)}/{kind}/{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, kind: str) -> DataFrame:
+    """Write `df` once as Parquet under the work root and read it back.
+
+    Later steps then don't compute it again, also after an executor is lost, and read only the columns and rows they need.
+    """
+    path = fresh_folder(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

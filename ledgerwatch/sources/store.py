@@ -1,7 +1,7 @@
 """The table store the jobs hand results over through: Parquet folders under one shared root.
 
 Layout under `root`:
-  clean/<table>/run_id=<id>   per-run clean copy          clean/<table>/latest   fixed-name latest copy
+  clean/<table>/run_id=<id>   per-run clean copy          clean/<table>/latest   its newest copy, in versions
   store/<table>               loaded tables (beneficiaries, national_id_records, disbursements,
                               record_linkage_matches, fraud_signals); result tables are appended per run_id
   run_audit                   ingest status rows
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerwatch.sources import versions
 from ledgerwatch.sources.tables import path_exists
 
 SIGNAL_SCHEMA = T.StructType([
@@ -25,6 +26,7 @@ SIGNAL_SCHEMA = T.StructType([
     T.StructField("signal_type", T.StringType()),
     T.StructField("score", T.DecimalType(6, 4)),
     T.StructField("run_id", T.StringType()),
+    T.StructField("beneficiary_id", T.StringType()),
     T.StructField("created_at", T.TimestampType()),
 ])
 MATCH_SCHEMA = T.StructType([
@@ -55,12 +57,16 @@ def now_utc():
 
 
 def write_clean(df: DataFrame, root: str, table: str, run_id: str) -> DataFrame:
-    """Write a clean table twice, as the run's copy and as the fixed-name latest copy; return the latest copy."""
+    """Write a clean table twice, as the run's copy and as the newest version of its latest copy; return the latter."""
     df.write.mode("overwrite").parquet(f"{root}/clean/{table}/run_id={run_id}")
     spark = df.sparkSession
-    spark.read.parquet(f"{root}/clean/{table}/run_id={run_id}").write.mode("overwrite").parquet(
-        f"{root}/clean/{table}/latest")
-    return spark.read.parquet(f"{root}/clean/{table}/latest")
+    versions.write(spark.read.parquet(f"{root}/clean/{table}/run_id={run_id}"), f"{root}/clean/{table}/latest")
+    return read_clean(spark, root, table)
+
+
+def read_clean(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The latest copy of a clean table."""
+    return versions.read(spark, f"{root}/clean/{table}/latest")
 
 
 def table_path(root: str, table: str) -> str:
@@ -91,8 +97,9 @@ def append_results(df: DataFrame, root: str, table: str, created_at: datetime |
     """Append result rows stamped with a creation time to a result table (partitioned by method and run_id so one run
     can be read back without scanning the others); re-appending a run of a method replaces that run's partition."""
     stamp = created_at or now_utc()
-    cols = [f.name for f in APPENDED[table].fields]
-    out = df.withColumn("created_at", F.lit(stamp).cast("timestamp")).select(*cols)
+    fields = APPENDED[table].fields
+    out = df.withColumn("created_at", F.lit(stamp).cast("timestamp"))
+    out = out.select(*[F.col(f.name) if f.name in out.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
     path = table_path(root, table)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*RUN_KEYS.get(table, ["method", "run_id"]))
      .parquet(path))
@@ -124,4 +131,4 @@ def latest_run_signals(signals: DataFrame, method: str, run_id: str | None = Non
         run_id = newest
     elif rows.where(F.col("run_id") == run_id).limit(1).count() == 0:
         raise ValueError(f"unknown run_id {run_id!r} for method {method!r}")
-    return rows.where(F.col("run_id") == run_id).drop("created_at")
+    return rows.where(F.col("run_id") == run_id).drop("created_at", "beneficiary_id")

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from ledgerwatch import schemas
 
 
+#: Spark takes text equal to its null marker for null, so the marker is one that no file holds.
+NEVER_WRITTEN = "\x00"
+
+
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
@@ -26,18 +30,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one source table; CSV is read with a header and every column as text (no type inference)."""
+    """Read one source table; CSV as `read_csv` does."""
     path = table_path(data_dir, name, fmt)
-    if fmt == "csv":
-        return spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
-    return spark.read.parquet(path)
+    return read_csv(spark, path) if fmt == "csv" else spark.read.parquet(path)
+
+
+def read_csv(spark: SparkSession, *paths: str) -> DataFrame:
+    """CSV files with a header, every column as text: an empty field is null and a quoted empty field is empty text.
+
+    Quoted values keep commas, doubled quotes, line breaks and outer blanks.
+    """
+    reader = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').option("multiLine", True)
+    return reader.option("nullValue", NEVER_WRITTEN).option("emptyValue", "").csv(list(paths))
+
+
+def delivered(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The format in which a source table lies in the folder: Parquet, else CSV, else None."""
+    return next((fmt for fmt in ("parquet", "csv") if path_exists(spark, table_path(data_dir, name, fmt))), None)
 
 
 def source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One source table from its Parquet file or, where only a CSV file was delivered, from that with typed columns."""
-    delivered_as_csv = not path_exists(spark, table_path(data_dir, name)) and path_exists(
-        spark, table_path(data_dir, name, "csv"))
-    return conform(read_table(spark, data_dir, name, "csv"), name) if delivered_as_csv else read_table(spark, data_dir, name)
+    if delivered(spark, data_dir, name) == "csv":
+        return conform(read_table(spark, data_dir, name, "csv"), name)
+    return read_table(spark, data_dir, name)
 
 
 def as_text(df: DataFrame) -> DataFrame:
@@ -70,6 +86,11 @@ def payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return source(spark, data_dir, schemas.PAYMENTS)
 
 
+def registry_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each registration reached the registry."""
+    return source(spark, data_dir, schemas.ARRIVALS)
+
+
 def answer_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planted-case answer key; only evaluation jobs read it, never a detector."""
     return source(spark, data_dir, schemas.ANSWER_KEY)

@@ -32,7 +32,7 @@ def test_transform_writes_the_identity_join_and_reports_every_source(spark, sf00
     root = str(tmp_path)
     full = jobs.transform_run(spark, sf0001, "0007", root=root).collect()
     assert {r.run_status for r in full} == {"success"} and len(full) == 3
-    joined = spark.read.parquet(f"{root}/clean/registry_identity/latest")
+    joined = store.read_clean(spark, root, "registry_identity")
     assert joined.count() == jobs.registry_identity_join(spark, sf0001).count()
     part = {r.source: r for r in jobs.transform_run(spark, sf0001, "0008", (schemas.IDENTITY,), f"{root}/b").collect()}
     assert part[schemas.IDENTITY].status == "skipped" and part[schemas.REGISTRY].run_status == "PARTIAL"
