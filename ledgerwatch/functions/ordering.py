@@ -1,53 +1,53 @@
-"""Global running totals and ranks without pulling all rows into one task.
+"""Ranks, running totals and neighbours in a global order, without pulling all rows of the table or of a group into one task.
 
-`Window.orderBy(...)` without a partition key moves every row to a single task.  Here the rows are range-partitioned
-and sorted by Spark (`orderBy`), each partition computes its local running totals in one vectorised pass, the
-per-partition totals (one row per partition) are turned into offsets, and the offsets are broadcast back.  The order
-must be total (end it with a unique key) so the result does not depend on partitioning.
+A window over a whole table or a large group is one task's work.  Here Spark sorts the rows by range, and each range keeps its
+number and every row its place there (`in_order`).  What a row needs from earlier ranges is a small table, one row per range
+and group, and windows reach over one range only.  The order must be total (end it with a unique key) so that the result doesn't
+depend on the ranges.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ledgerwatch.session import work_root
-
-
-def with_running_totals(df: DataFrame, order: list[Column], values: list[str], prefix: str = "cum_") -> DataFrame:
-    """Add `prefix+v` = inclusive running total of each column in `values` over the total order `order`."""
-    ordered = df.orderBy(*order)
-    fields = ordered.schema.fields + [T.StructField("_pid", T.IntegerType())] + [
-        T.StructField(f"_local_{v}", T.DoubleType()) for v in values]
-    schema = T.StructType(fields)
-
-    def local(batches):
-        pid = TaskContext.get().partitionId()
-        carry = {v: 0.0 for v in values}
-        for pdf in batches:
-            pdf = pdf.copy()
-            pdf["_pid"] = pid
-            for v in values:
-                c = pdf[v].astype("float64").fillna(0.0).cumsum() + carry[v]
-                pdf[f"_local_{v}"] = c
-                if len(c):
-                    carry[v] = float(c.iloc[-1])
-            yield pdf
-
-    work_root(df.sparkSession)
-    local_df = ordered.mapInPandas(local, schema).checkpoint(eager=True)
-    totals = local_df.groupBy("_pid").agg(*[F.max(f"_local_{v}").alias(f"_tot_{v}") for v in values])
-    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_tot_{v}").over(w), F.lit(0.0)).alias(f"_off_{v}")
-                                      for v in values])
-    joined = local_df.join(F.broadcast(offsets), "_pid")
-    out = joined.select(*df.columns, *[(F.col(f"_local_{v}") + F.col(f"_off_{v}")).alias(f"{prefix}{v}")
-                                       for v in values])
-    return out
+
+from ledgerwatch.session import staged
+
+
+def in_order(df: DataFrame, order: list[Column], keys: list[str]) -> DataFrame:
+    """The rows sorted by keys and order, with _range and _place (from 0) of each."""
+    ordered = df.orderBy(*keys, *order).withColumn("_id", F.monotonically_increasing_id())
+    place = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return staged(ordered.select(*df.columns, F.shiftrightunsigned("_id", 33).alias("_range"), place.alias("_place")), "ordered")
+
+
+def with_running_totals(df: DataFrame, order: list[Column], values: list[str], prefix: str = "cum_", keys: list[str] | None = None) -> DataFrame:
+    """Add `prefix+v` = inclusive running total of each column in `values` over the total order `order`, within each group of
+    the non-null `keys`; null values count as 0."""
+    keys = keys or []
+    rows = in_order(df, order, keys)
+    number = {v: F.coalesce(F.col(v).cast("double"), F.lit(0.0)) for v in values}
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows.groupBy(*keys, "_range").agg(*[F.sum(n).alias(f"_sum_{v}") for v, n in number.items()]).select(
+        *keys, "_range", *[F.coalesce(F.sum(f"_sum_{v}").over(before), F.lit(0.0)).alias(f"_before_{v}") for v in values])
+    here = Window.partitionBy(*keys, "_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.join(earlier, [*keys, "_range"]).select(
+        *df.columns, *[(F.sum(n).over(here) + F.col(f"_before_{v}")).alias(f"{prefix}{v}") for v, n in number.items()])
+
+
+def with_previous(df: DataFrame, order: list[Column], column: str, keys: list[str]) -> DataFrame:
+    """Give each row the value that `column` has in the row before it, within each group of the non-null `keys`; a group's first
+    row gets the value of its last."""
+    rows = in_order(df, order, keys)
+    ranges = Window.partitionBy(*keys).orderBy("_range")
+    whole = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ends = rows.groupBy(*keys, "_range").agg(F.max_by(F.struct(column), "_place").alias("_end"))
+    ends = ends.select(*keys, "_range", F.coalesce(F.lag("_end").over(ranges), F.last("_end").over(whole)).alias("_end"))
+    here = F.lag(F.struct(column)).over(Window.partitionBy(*keys, "_range").orderBy("_place"))
+    moved = rows.join(ends, [*keys, "_range"]).withColumn("_moved", F.coalesce(here, "_end")[column])
+    return moved.select(*[F.col("_moved").alias(column) if c == column else c for c in df.columns])
 
 
 #: Precision of the sketch that narrows down a percentile, and the most values read back without one.
@@ -80,7 +80,7 @@ def exact_percentile(df: DataFrame, column: str, share: float, accuracy: int = S
 
 def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add a 1-based rank (row number) over the total order `order`."""
-    ones = df.withColumn("_one", F.lit(1.0))
-    ranked = with_running_totals(ones, order, ["_one"], prefix="_r")
-    return ranked.withColumn(name, F.col("_r_one").cast("long")).drop("_one", "_r_one")
-
+    rows = in_order(df, order, [])
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    return rows.join(F.broadcast(earlier), "_range").select(*df.columns, (F.col("_before") + F.col("_place") + 1).alias(name))

@@ -89,6 +89,24 @@ def indel_ratio(a: str, b: str) -> float:
     return 2.0 * lcs_length(a, b) / total
 
 
+#: What `letters` looks for: a to z and the digits once, then a to z a second time.
+_MARKS = "abcdefghijklmnopqrstuvwxyz0123456789abcdefghijklmnopqrstuvwxyz"
+
+
+def letters(text: str) -> Column:
+    """Which letters and digits a text column holds, and which letters more than once, as the bits of a long."""
+    return F.expr(f"""aggregate(sequence(0, {len(_MARKS) - 1}), 0L, (found, i) -> found | CASE
+        WHEN length({text}) - length(replace({text}, substring('{_MARKS}', i + 1, 1), '')) > if(i < 36, 0, 1) THEN shiftleft(1L, i) ELSE 0L END)""")
+
+
+def most_similar(a: str, b: str, letters_a: str, letters_b: str) -> Column:
+    """An upper bound of `indel_ratio`: letters that only one text holds are in no common subsequence."""
+    size = F.length(a) + F.length(b)
+    common = F.least(*[F.length(t) - F.bit_count(F.col(own).bitwiseAND(F.bitwise_not(other)))
+                       for t, own, other in ((a, letters_a, letters_b), (b, letters_b, letters_a))])
+    return F.when(size > 0, 2 * common / size).otherwise(1.0)
+
+
 @F.pandas_udf(T.DoubleType())
 def indel_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     """Vectorised entry point of `indel_ratio` over two string columns (Arrow batches)."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwatch import schemas
 from ledgerwatch.functions.ordering import exact_percentile
 from ledgerwatch.operators.rules import first_row_per_payment
-from ledgerwatch.session import work_root
+from ledgerwatch.session import staged
 
 FEATURE_ROW = ["row_id", "beneficiary_id", *schemas.FEATURE_COLUMNS]
 
@@ -40,8 +40,7 @@ def _joined(clean_registry: DataFrame, clean_payments: DataFrame) -> DataFrame:
 def payment_features(clean_registry: DataFrame, clean_payments: DataFrame) -> DataFrame:
     """One row per paid, registered beneficiary; NULL income or mean amount is imputed with the median of the
     joined rows (exact, interpolated), then total and amount-to-income (income floored at 1000) follow."""
-    work_root(clean_registry.sparkSession)
-    joined = _joined(clean_registry, clean_payments).checkpoint()
+    joined = staged(_joined(clean_registry, clean_payments), "paid")
     income, mean = [F.coalesce(F.col(c), F.lit(exact_percentile(joined, c, 0.5)).cast("double"))
                     for c in ("income", "mean_amount")]
     out = joined.select("row_id", "beneficiary_id", F.col("n_payments").cast("bigint"), mean.alias("mean_amount"),

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from ledgerwatch import schemas
 from ledgerwatch.functions.ordering import exact_percentile
 from ledgerwatch.functions.similarity import (
-    indel_similarity, name_initials, prepare_text, token_sort, within_one_typo,
+    indel_similarity, letters, most_similar, name_initials, prepare_text, token_sort, within_one_typo,
 )
-from ledgerwatch.session import work_root
+from ledgerwatch.session import staged
 
 PAIR = ["beneficiary_id_a", "beneficiary_id_b"]
 # Upper bound of candidate pairs one task generates for a single block before the block is salted.
@@ -90,22 +90,28 @@ def candidate_pairs_multi(identities: DataFrame) -> DataFrame:
 
 
 def scoring_texts(clean_registry: DataFrame) -> DataFrame:
-    """Per identity, computed once: token-sorted, stop-word-free name and address texts."""
+    """Per identity, computed once: token-sorted, stop-word-free name and address texts, and the letters they hold."""
     ids = linkage_identities(clean_registry)
-    return ids.select(
+    texts = ids.select(
         "beneficiary_id",
         token_sort(prepare_text(F.col("full_name"), schemas.NAME_STOPWORDS)).alias("name_text"),
         token_sort(prepare_text(F.col("address_line"), schemas.ADDRESS_STOPWORDS)).alias("address_text"),
     )
+    return texts.withColumns({"name_letters": letters("name_text"), "address_letters": letters("address_text")})
 
 
-def score_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Name and address similarity of each pair and their 0.6/0.4 combination (other pair columns kept)."""
-    a = texts.select(F.col("beneficiary_id").alias("beneficiary_id_a"), F.col("name_text").alias("_na"),
-                     F.col("address_text").alias("_aa"))
-    b = texts.select(F.col("beneficiary_id").alias("beneficiary_id_b"), F.col("name_text").alias("_nb"),
-                     F.col("address_text").alias("_ab"))
+def score_pairs(pairs: DataFrame, texts: DataFrame, least: float = 0.0) -> DataFrame:
+    """Name and address similarity of each pair and their 0.6/0.4 combination (other pair columns kept).
+
+    With `least`, pairs are left out whose texts are too different in length and letters for such a combined score.  Most
+    strangers are, and what is left out can't reach it, so no pair with that score is lost.
+    """
+    a = texts.toDF("beneficiary_id_a", "_na", "_aa", "_nla", "_ala")
+    b = texts.toDF("beneficiary_id_b", "_nb", "_ab", "_nlb", "_alb")
     joined = pairs.join(a, "beneficiary_id_a").join(b, "beneficiary_id_b")
+    if least > 0:
+        joined = joined.where(F.lit(schemas.NAME_WEIGHT) * most_similar("_na", "_nb", "_nla", "_nlb") + F.lit(schemas.ADDRESS_WEIGHT)
+                              * most_similar("_aa", "_ab", "_ala", "_alb") >= least - 1e-9)
     scored = joined.withColumn("name_score", indel_similarity("_na", "_nb")).withColumn(
         "address_score", indel_similarity("_aa", "_ab"))
     extra = [c for c in pairs.columns if c not in PAIR]
@@ -181,8 +187,7 @@ def best_threshold(sweep: DataFrame) -> float:
 def score_separation(scored: DataFrame, truth: DataFrame) -> DataFrame:
     """n, min, median, p90 and max of combined scores for planted and other pairs (exact, interpolated)."""
     spark = scored.sparkSession
-    work_root(spark)
-    marked = mark_truth(scored.select(*PAIR, "combined_score"), truth).checkpoint()
+    marked = staged(mark_truth(scored.select(*PAIR, "combined_score"), truth), "pairs")
     stats = marked.groupBy("is_true").agg(
         F.count("*").alias("n_pairs"), F.min("combined_score").alias("min_score"),
         F.max("combined_score").alias("max_score"))

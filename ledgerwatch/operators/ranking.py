@@ -185,6 +185,16 @@ def relabel(col: Column, labels: dict[str, str]) -> Column:
     return F.array_join(F.transform(items, lambda x: F.coalesce(F.try_element_at(m, x), x)), ", ")
 
 
+def export_rows(queue: DataFrame) -> DataFrame:
+    """The queue as investigators read it: named methods and families, and the reasons in words."""
+    reasons = why_flagged(queue).select("beneficiary_id", "why_flagged")
+    return queue.join(reasons, "beneficiary_id").select(
+        F.col("rank").alias("Rank"), F.col("beneficiary_id").alias("Beneficiary"), F.col("why_flagged").alias("Why flagged"),
+        relabel(F.col("families"), schemas.LABELS).alias("Evidence"), relabel(F.col("methods"), schemas.LABELS).alias("Found by"),
+        F.col("evidence_score").alias("Evidence score"), F.col("total_flags").alias("Flags"),
+        F.when(F.col("in_registry"), "yes").otherwise("no").alias("Registered"))
+
+
 def queue_summary_counts(queue: DataFrame, metrics: DataFrame) -> DataFrame:
     """One row: cases with >= 2 families, >= 2 validated families (and their best/worst rank), not in registry,
     and detectors that are near-perfect (precision and recall >= 0.99) on their target."""

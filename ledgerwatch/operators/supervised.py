@@ -8,11 +8,11 @@ ROC-AUC, average precision and the expected hits of a review budget are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
-from ledgerwatch.functions.ordering import with_rank
+from ledgerwatch.functions.ordering import with_rank, with_running_totals
 from ledgerwatch.operators.evaluation import hub_owners, key_ids
 from ledgerwatch.operators.ranking import planted_ids
 
@@ -96,10 +96,8 @@ def group_metrics(scored: DataFrame, keys: list[str], shares: list[float] | None
     shares = shares or schemas.REVIEW_BUDGETS
     g = scored.groupBy(*keys, "score").agg(F.sum(F.col("y").cast("double")).alias("pos"),
                                            F.sum(1.0 - F.col("y").cast("double")).alias("neg"))
-    w = Window.partitionBy(*keys).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy(*keys)
-    g = g.select("*", F.sum("pos").over(w).alias("cpos"), F.sum("neg").over(w).alias("cneg"),
-                 F.sum("pos").over(tot).alias("P"), F.sum("neg").over(tot).alias("N"))
+    running = with_running_totals(g, [F.desc("score")], ["pos", "neg"], "c", keys)
+    g = running.join(scored.groupBy(*keys).agg(F.sum(F.col("y").cast("double")).alias("P"), F.sum(1.0 - F.col("y").cast("double")).alias("N")), keys)
     n = F.col("P") + F.col("N")
     above = F.col("cpos") + F.col("cneg") - F.col("pos") - F.col("neg")
     aggs = [F.first("P").alias("n_positive"), F.first("N").alias("n_negative"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerwatch import schemas
 from ledgerwatch.operators import clean, explore, groups, linkage, rules
 from ledgerwatch.plans.context import Inputs
-from ledgerwatch.session import fresh_folder
+from ledgerwatch.session import fresh_folder, staged
 from ledgerwatch.sources import ingest, store, tables
 
 DEFAULT_RUN = "run-0001"
@@ -74,12 +74,12 @@ def transform_run(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN,
     With identity data, the registry joined to its identity records (and their mismatch flag) is written too.
     """
     root = root or fresh_folder(spark, "runs")
-    staged = {s: ingest.read_staged(spark, root, s, run_id) for s in ingest.SOURCES}
-    if staged[schemas.REGISTRY] is None:
+    copies = {s: ingest.read_staged(spark, root, s, run_id) for s in ingest.SOURCES}
+    if copies[schemas.REGISTRY] is None:
         ingest.ingest_sources(spark, data_dir, run_id, root)
-        staged = {s: ingest.read_staged(spark, root, s, run_id) for s in ingest.SOURCES}
+        copies = {s: ingest.read_staged(spark, root, s, run_id) for s in ingest.SOURCES}
     rows = []
-    reg = staged[schemas.REGISTRY]
+    reg = copies[schemas.REGISTRY]
     if reg is None:
         rows = [(s, "failed" if s == schemas.REGISTRY else "skipped", 0, 0) for s in ingest.SOURCES]
         run_status = "failed"
@@ -87,12 +87,12 @@ def transform_run(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN,
         run_status = "success"
         jobs = {
             schemas.REGISTRY: ("beneficiaries", lambda: clean.clean_registry(reg)),
-            schemas.IDENTITY: ("national_id_records", lambda: clean.clean_identity_records(staged[schemas.IDENTITY])),
-            schemas.PAYMENTS: ("disbursements", lambda: clean.clean_payments(staged[schemas.PAYMENTS], reg)),
+            schemas.IDENTITY: ("national_id_records", lambda: clean.clean_identity_records(copies[schemas.IDENTITY])),
+            schemas.PAYMENTS: ("disbursements", lambda: clean.clean_payments(copies[schemas.PAYMENTS], reg)),
         }
         for source in ingest.SOURCES:
             table, build = jobs[source]
-            if source in skipped or staged[source] is None:
+            if source in skipped or copies[source] is None:
                 rows.append((source, "skipped", 0, 0))
                 run_status = "PARTIAL"
                 continue
@@ -100,7 +100,7 @@ def transform_run(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN,
             c = written.agg(F.count("*").alias("n"), F.count_if(F.size("data_quality_flags") > 0).alias("f")).first()
             rows.append((source, "cleaned", int(c["n"]), int(c["f"])))
             if source == schemas.IDENTITY:
-                store.write_clean(clean.registry_identity_join(reg, staged[source]), root, "registry_identity", run_id)
+                store.write_clean(clean.registry_identity_join(reg, copies[source]), root, "registry_identity", run_id)
     out = [(run_id, s, st, run_status, n, f) for (s, st, n, f) in rows]
     return spark.createDataFrame(out, "run_id string, source string, status string, run_status string, "
                                       "n_rows bigint, n_flagged bigint")
@@ -296,15 +296,15 @@ def _identities(inp: Inputs) -> DataFrame:
     return linkage.linkage_identities(inp.clean_registry)
 
 
-def _scored(inp: Inputs, mode: str = "multi") -> DataFrame:
-    ids = _identities(inp)
+def _scored(inp: Inputs, mode: str = "multi", least: float = 0.0) -> DataFrame:
+    ids = staged(_identities(inp), "identities")  # every blocking pass reads them
     if mode == "multi":
         pairs = linkage.candidate_pairs_multi(ids)
     elif mode == "dob":
         pairs = linkage.candidate_pairs_dob(ids).withColumn("from_dob", F.lit(True))
     else:
         raise ValueError(f"blocking must be 'multi' or 'dob', got {mode!r}")
-    return linkage.score_pairs(pairs, linkage.scoring_texts(inp.clean_registry))
+    return linkage.score_pairs(pairs, linkage.scoring_texts(inp.clean_registry), least)
 
 
 def linkage_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,7 +316,7 @@ def candidate_pairs_dob(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_pairs_multi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return linkage.candidate_pairs_multi(_identities(Inputs(spark, data_dir)))
+    return linkage.candidate_pairs_multi(staged(_identities(Inputs(spark, data_dir)), "identities"))
 
 
 def pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,17 +342,9 @@ def score_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.score_separation(_scored(inp), linkage.truth_pairs(inp.answer_key))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a result several later steps read, cutting its lineage (reliable checkpoint folder)."""
-    from ledgerwatch.session import work_root
-
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def extra_pass_value(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    scored = _checkpointed(_scored(inp))
+    scored = staged(_scored(inp), "pairs")
     truth = linkage.truth_pairs(inp.answer_key)
     t = linkage.best_threshold(linkage.threshold_sweep(scored, truth))
     return linkage.extra_pass_value(scored, truth, t)
@@ -360,7 +352,7 @@ def extra_pass_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blocking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    ids = _identities(inp)
+    ids = staged(_identities(inp), "identities")
     return linkage.blocking_quality(ids, linkage.candidate_pairs_dob(ids), linkage.candidate_pairs_multi(ids),
                                     linkage.truth_pairs(inp.answer_key))
 
@@ -381,7 +373,7 @@ def linked_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def linkage_matches(inp: Inputs, mode: str = "multi", run_id: str = DEFAULT_RUN) -> tuple[DataFrame, DataFrame]:
     """Scored pairs of the chosen blocking mode as stored matches at the tuned threshold, and that threshold with its
     metrics as report rows."""
-    scored = _checkpointed(_scored(inp, mode))
+    scored = staged(_scored(inp, mode, schemas.MIN_STORED_SCORE), "pairs")
     best = linkage.threshold_sweep(scored, linkage.truth_pairs(inp.answer_key)).where("is_best").drop("is_best").first()
     report = inp.spark.createDataFrame([(schemas.FUZZY_SIGNAL, k, float(v), run_id) for k, v in best.asDict().items()],
                                        "method string, metric string, value double, run_id string")

@@ -1,8 +1,8 @@
 """The detection pipeline as a chain of materialised stages over one data folder.
 
 Stages that several later steps read (rule signals, matches, features, anomaly scores, detector flags) are
-checkpointed to the shared checkpoint folder once, which cuts their lineage: a lost executor recomputes from the
-checkpoint, not from the raw sources, and a stage is never recomputed for each consumer.
+written to the shared folder once and read back.  So a lost executor reads them again instead of starting from the raw
+sources, no stage is computed for each consumer, and consumers read only the columns they need.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from ledgerwatch import schemas
 from ledgerwatch.operators import clean, compare, evaluation, features, iforest, linkage, ranking, rules
 from ledgerwatch.plans.context import Inputs
-from ledgerwatch.session import work_root
+from ledgerwatch.session import staged
 
 
 def materialise(df: DataFrame) -> DataFrame:
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return staged(df, "stages")
 
 
 class Pipeline:
@@ -84,7 +83,7 @@ class Pipeline:
             pairs = linkage.candidate_pairs_dob(self.identities).withColumn("from_dob", F.lit(True))
         else:
             raise ValueError(f"blocking must be 'multi' or 'dob', got {self.blocking!r}")
-        return materialise(linkage.score_pairs(pairs, linkage.scoring_texts(self.clean_registry)))
+        return materialise(linkage.score_pairs(pairs, linkage.scoring_texts(self.clean_registry), schemas.MIN_STORED_SCORE))
 
     @cached_property
     def sweep(self) -> DataFrame:
@@ -188,7 +187,7 @@ class Pipeline:
 
     @cached_property
     def case_queue(self) -> DataFrame:
-        return materialise(ranking.case_queue(self.signals_long, self.registry_ids, self.weights))
+        return materialise(ranking.case_queue(self.signals_long, self.registry_ids, self.weights)).orderBy("rank")
 
     @cached_property
     def planted(self) -> DataFrame:

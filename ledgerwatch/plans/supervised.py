@@ -5,15 +5,17 @@ and the cross-validation summary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
+from ledgerwatch.functions.ordering import with_previous
 from ledgerwatch.operators import fold_models
 from ledgerwatch.operators import supervised as sup
 from ledgerwatch.plans.pipeline import Pipeline, materialise
 
 METHODS = ["gbt", "logistic", "iforest"]
+MODEL_NAMES = {"gbt": "boosted_trees", "logistic": "logistic_regression"}
 RULE = "rule_n_payments_gt_6"
 PERM_REPEATS = 10
 
@@ -117,35 +119,62 @@ def models_not_above_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return not_above(cv_summary(spark, data_dir))
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, target: str = "y_multivariate_anomaly",
-                           n_splits: int = 5, n_repeats: int = 5, seed: int = 42,
-                           shuffles: int = PERM_REPEATS) -> DataFrame:
-    """Mean drop in average precision of the boosted trees when one feature of the test fold is shuffled
-    (`shuffles` seeded permutations per fold), per (feature set, feature), over all folds."""
-    rows = _with_folds(_labelled(Pipeline(spark, data_dir)), target, n_splits, n_repeats, seed)
+def importance_by_fold(p: Pipeline, target: str, n_splits: int = 5, n_repeats: int = 5, seed: int = 42,
+                       shuffles: int = PERM_REPEATS) -> DataFrame:
+    """Drop in average precision of the boosted trees when one feature of the test fold is shuffled, per fold, feature set and
+    feature: the mean over `shuffles` seeded permutations."""
+    rows = _with_folds(_labelled(p), target, n_splits, n_repeats, seed)
     n = rows.count()
     sets = schemas.FEATURE_SETS
     models = fold_models.fit_folds(rows, n, sets, ["gbt"], n_splits, n_repeats, seed)
     fold = ["repeat", "fold", "feature_set"]
     base = sup.group_metrics(fold_models.score_folds(rows, n, models, sets), fold).select(
         *fold, F.col("pr_auc").alias("base"))
-    moved = _shuffled(rows, n, n_splits, n_repeats, shuffles, seed)
+    moved = _shuffled(rows, n_repeats, shuffles, seed)
     scored = fold_models.score_folds(moved, n * n_repeats * shuffles, models, sets, keep=["feature", "shuffle"])
     used = F.create_map(*[F.lit(v) for name in sets for v in (name, ",".join(sets[name]))])[F.col("feature_set")]
     scored = scored.where(F.array_contains(F.split(used, ","), F.col("feature")))
     drops = sup.group_metrics(scored, [*fold, "feature", "shuffle"]).join(base, fold).withColumn(
         "drop", F.col("base") - F.col("pr_auc"))
-    per_fold = drops.groupBy(*fold, "feature").agg(F.avg("drop").alias("drop"))
-    return per_fold.groupBy("feature_set", "feature").agg(
-        F.bround(F.avg("drop"), 4).alias("mean_ap_drop"), F.bround(F.stddev_samp("drop"), 4).alias("std"),
-        F.count("*").cast("bigint").alias("n_folds"))
+    return drops.groupBy(*fold, "feature").agg(F.avg("drop").alias("drop"))
 
 
-#: Rows among which one task moves the values of a feature; larger folds are shuffled in random blocks.
-ROWS_PER_SHUFFLE = 100_000
+def permutation_importance(spark: SparkSession, data_dir: str, target: str = "y_multivariate_anomaly", **options) -> DataFrame:
+    """Mean drop in average precision per (feature set, feature), over all folds."""
+    return importance_by_fold(Pipeline(spark, data_dir), target, **options).groupBy("feature_set", "feature").agg(
+        F.bround(F.avg("drop"), 4).alias("mean_ap_drop"), F.bround(F.stddev_samp("drop"), 4).alias("std"),
+        F.count("*").cast("bigint").alias("n_folds"))
 
 
-def _shuffled(rows: DataFrame, n_rows: int, n_splits: int, n_repeats: int, shuffles: int, seed: int) -> DataFrame:
+def findings(importance: DataFrame, folds: DataFrame) -> DataFrame:
+    """Per feature set: the feature whose shuffling costs most, the next one's loss, and every 'model:metric' whose mean over
+    folds, to 3 decimals, isn't above the rule's."""
+    drops = importance.groupBy("feature_set", "feature").agg(F.avg("drop").alias("drop"))
+    place = F.array_position(F.lit(schemas.FEATURE_COLUMNS), F.col("feature"))  # the first of equals
+    ranked = drops.groupBy("feature_set").agg(F.array_sort(F.collect_list(F.struct((-F.col("drop")).alias("cost"), place.alias("place"), "feature"))).alias("f"))
+    means = folds.unpivot(["feature_set", "method"], METRICS, "metric", "value").groupBy("feature_set", "method", "metric").agg(
+        F.round(F.avg("value"), 3).alias("mean"))
+    rule = means.where(F.col("method") == RULE).select("metric", F.col("mean").alias("rule_mean"))
+    names = F.create_map(*[F.lit(x) for pair in MODEL_NAMES.items() for x in pair])
+    behind = means.where(F.col("method").isin(*MODEL_NAMES)).join(rule, "metric").where("mean <= rule_mean").groupBy("feature_set").agg(
+        F.array_sort(F.collect_set(F.concat_ws(":", names[F.col("method")], "metric"))).alias("not_above"))
+    return ranked.join(behind, "feature_set", "left").select(
+        "feature_set", F.col("f")[0]["feature"].alias("top_feature"), (-F.col("f")[0]["cost"]).alias("top_drop"),
+        (-F.col("f")[1]["cost"]).alias("runner_up_drop"), F.coalesce("not_above", F.array().cast("array<string>")).alias("not_above"))
+
+
+def supervised_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feature carries the boosted trees, and where trained models fail to beat the payment-count rule, per target and
+    feature set."""
+    p, out = Pipeline(spark, data_dir), None
+    for target in sup.LABELS:
+        folds = sup.group_metrics(cv_predictions(p, target), ["repeat", "fold", "feature_set", "method"])
+        rows = findings(importance_by_fold(p, target), folds).select(F.lit(target.removeprefix("y_")).alias("target"), "*")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def _shuffled(rows: DataFrame, n_repeats: int, shuffles: int, seed: int) -> DataFrame:
     """Each test row once per (repeat, feature, shuffle), with that feature's value taken from another row of its fold:
     in a random order of the fold every row gets the value of the row before it, and the first that of the last."""
     cols = schemas.FEATURE_COLUMNS
@@ -154,12 +183,8 @@ def _shuffled(rows: DataFrame, n_rows: int, n_splits: int, n_repeats: int, shuff
                  F.col(c).cast("double").alias("value")) for r in range(n_repeats) for c in cols])).alias("cell")
     times = F.explode(F.sequence(F.lit(0), F.lit(shuffles - 1))).alias("shuffle")
     copies = rows.select("beneficiary_id", "y", *cols, cells).select("*", "cell.*", times).drop("cell")
-    block = F.pmod(F.xxhash64(F.lit(seed), "shuffle", "beneficiary_id"),
-                   F.lit(n_rows // n_splits // ROWS_PER_SHUFFLE + 1))
-    group = Window.partitionBy("repeat", "fold", "feature", "shuffle", block)
-    order = group.orderBy(F.xxhash64(F.lit(seed), "repeat", "shuffle", "feature", "beneficiary_id"), "beneficiary_id")
-    last = F.last("value").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    moved = copies.withColumn("value", F.coalesce(F.lag("value").over(order), last))
+    order = [F.xxhash64(F.lit(seed), "repeat", "shuffle", "feature", "beneficiary_id"), F.col("beneficiary_id")]
+    moved = with_previous(copies, order, "value", ["repeat", "fold", "feature", "shuffle"])
     return moved.select(
         "beneficiary_id", "y", "feature", "shuffle",
         *[F.when(F.col("feature") == c, F.col("value")).otherwise(F.col(c)).alias(c) for c in cols],

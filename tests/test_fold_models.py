@@ -79,7 +79,7 @@ def test_shuffled_feature_keeps_its_values_within_the_fold_and_leaves_the_others
     names = supervised.schemas.FEATURE_COLUMNS
     rows = folded(spark, 40).select("beneficiary_id", "y", "fold_0", *[
         (F.substring("beneficiary_id", 2, 4).cast("double") + i * 1000).alias(c) for i, c in enumerate(names)])
-    got = supervised._shuffled(rows, 40, 2, 1, 2, 5).toPandas()
+    got = supervised._shuffled(rows, 1, 2, 5).toPandas()
     assert len(got) == 40 * len(names) * 2
     before = rows.toPandas().set_index("beneficiary_id")
     for (feature, _, fold), part in got.groupby(["feature", "shuffle", "fold_0"]):

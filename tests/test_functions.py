@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 from ledgerwatch.functions.cleaning import clean_money, flag_list, parse_date, standardise
-from ledgerwatch.functions.ordering import with_rank, with_running_totals
+from ledgerwatch.functions.ordering import with_previous, with_rank, with_running_totals
 from ledgerwatch.functions.similarity import (
-    indel_ratio, indel_similarity, lcs_length, name_initials, prepare_text, token_sort, within_one_typo,
+    indel_ratio, indel_similarity, lcs_length, letters, most_similar, name_initials, prepare_text, token_sort, within_one_typo,
 )
 
 
@@ -128,3 +128,29 @@ def test_distributed_rank_and_running_totals_match_sorting(spark):
         total += r[2]
         want[r[0]] = total
     assert all(abs(r["cum_v"] - want[r["id"]]) < 1e-9 for r in cum)
+
+
+def test_order_within_groups_over_many_ranges(spark):
+    """Running totals and previous values equal plain loops, with one group that holds most rows."""
+    draw = random.Random(3)
+    rows = [("large" if i % 10 else f"small{i % 3}", draw.random(), None if i % 17 == 0 else float(i % 5), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, k double, v double, id long").repartition(7)
+    order = [F.desc("k"), F.asc("id")]
+    totals = {r.id: r.cum_v for r in with_running_totals(df, order, ["v"], keys=["g"]).collect()}
+    moved = {r.id: r.v for r in with_previous(df, order, "v", ["g"]).collect()}
+    for group in {r[0] for r in rows}:
+        own = sorted((r for r in rows if r[0] == group), key=lambda r: (-r[1], r[3]))
+        total = 0.0
+        for before, row in zip([own[-1], *own], own):
+            total += row[2] or 0.0
+            assert totals[row[3]] == total and moved[row[3]] == before[2]
+    assert len(totals) == len(moved) == len(rows)
+
+
+def test_bound_of_similarity_loses_no_pair(spark):
+    draw = random.Random(4)
+    texts = ["", "a", "aab", "abab 12", "é x"] + ["".join(draw.choices("aabcdez 19", k=draw.randint(0, 14))) for _ in range(60)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("m", letters("t"))
+    pairs = df.toDF("a", "ma").crossJoin(df.toDF("b", "mb")).select("a", "b", most_similar("a", "b", "ma", "mb").alias("most")).collect()
+    assert all(indel_ratio(r.a, r.b) <= r.most + 1e-12 for r in pairs)
+    assert sum(r.most < 0.5 for r in pairs) > 100
