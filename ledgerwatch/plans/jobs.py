@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
-from ledgerwatch.operators import clean, explore, groups, linkage, rules
+from ledgerwatch.operators import clean, explore, groups, linkage, matching, rules
 from ledgerwatch.plans.context import Inputs
 from ledgerwatch.session import fresh_folder, staged
 from ledgerwatch.sources import ingest, store, tables
@@ -363,6 +363,17 @@ def linkage_blocking_recall_with_typos(spark: SparkSession, data_dir: str) -> Da
     return linkage.typo_recall(_identities(inp), inp.answer_key)
 
 
+def strong_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored pairs of registrations that are alike enough to be stored."""
+    pairs = _scored(Inputs(spark, data_dir), least=schemas.MIN_STORED_SCORE).where(F.col("combined_score") >= schemas.MIN_STORED_SCORE)
+    return staged(pairs.select(*linkage.PAIR, "combined_score"), "pairs")
+
+
+def duplicates_without_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People registered twice, each pair with its probability, learnt from the registry alone."""
+    return matching.duplicates(Inputs(spark, data_dir).clean_registry)
+
+
 def linked_beneficiaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone who is linked to others, directly or through a chain, by accounts, identity numbers or duplicate registrations."""
     inp = Inputs(spark, data_dir)

@@ -8,7 +8,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from ledgerwatch.operators import groups, linkage
+from ledgerwatch.operators import groups, linkage, matching
+from ledgerwatch.plans.context import Inputs
 
 
 def test_groups_follow_chains_and_hubs(spark):
@@ -89,3 +90,15 @@ def test_recall_with_typos_equals_blocking_every_typo(spark):
         assert got[mode].recall == pytest.approx(sum(h / t if t else 0 for h, t in zip(per_pair, taken)) / 7)
     none = linkage.typo_recall(spark.createDataFrame(people, schema), key.limit(0)).collect()
     assert {(r["mode"], r.n_truth, r.recall) for r in none} == {("dob", 0, None), ("multi", 0, None)}
+
+
+def test_duplicates_are_learnt_from_the_registry_alone(spark, sf0001):
+    inp = Inputs(spark, sf0001)
+    found = matching.duplicates(inp.clean_registry)
+    got = {tuple(r)[:2]: r.match_probability for r in found.collect()}
+    truth = {tuple(r) for r in linkage.truth_pairs(inp.answer_key).collect()}
+    assert len(truth & set(got)) >= 0.95 * len(truth) and len(truth & set(got)) >= 0.9 * len(got)
+    assert abs(sum(got.values()) / len(got) - len(truth & set(got)) / len(got)) < 0.1
+    again = {tuple(r)[:2]: r.match_probability for r in matching.duplicates(inp.clean_registry.orderBy("cnic").repartition(7)).collect()}
+    assert again == got
+    assert matching.duplicates(inp.clean_registry.limit(0)).count() == 0
