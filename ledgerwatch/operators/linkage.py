@@ -1,9 +1,10 @@
 """Duplicate-registration linkage: one identity per beneficiary, blocked candidate pairs, similarity scores,
 threshold tuning against planted pairs, and the stored matches.
 
-Candidate pairs come from equi self-joins on blocking keys, never from all pairs.  A block that is very large (one
-date of birth shared by a third of the registry, say) is dealt out on a square grid: its left rows go to one line of cells
-each and its right rows to one column, so the pairs of one hot block are produced by many tasks, each pair exactly once.  Pairs are unordered and written once with beneficiary_id_a < beneficiary_id_b.
+Candidate pairs come from equi self-joins on blocking keys, never from all pairs.  A block that is very large (one date of
+birth shared by a third of the registry, say) is dealt out on a square grid: its left rows go to one line of cells each and its
+right rows to one column, so the pairs of one hot block are produced by many tasks, each pair exactly once.  Pairs are unordered
+and written once with beneficiary_id_a < beneficiary_id_b.
 """
 
 from __future__ import annotations

@@ -86,7 +86,8 @@ def test_queue_ranks_by_combined_evidence(spark):
     long = ranking.signals_long(mapped, matches)
     assert {(r.beneficiary_id, r.signal_type): (r.score, r.n_flags) for r in long.collect()}["C", "cnic_mismatch"] == (0.9, 2)
     weights = {"orphaned_disbursement": 0.5, "shared_bank_account": 0.6, "duplicate_cycle_payment": 0.9, "cnic_mismatch": 0.1, schemas.FUZZY_SIGNAL: 0.4}
-    queue = ranking.case_queue(long, spark.createDataFrame([("A",), ("B",)], "beneficiary_id string"), spark.createDataFrame(list(weights.items()), "signal_type string, weight double"))
+    registered = spark.createDataFrame([("A",), ("B",)], "beneficiary_id string")
+    queue = ranking.case_queue(long, registered, spark.createDataFrame(list(weights.items()), "signal_type string, weight double"))
     got = {r.beneficiary_id: r for r in queue.collect()}
     # accounts and cycles are one family, of which the best counts; identity mismatch and duplicate are one family, too
     assert {k: r.evidence_score for k, r in got.items()} == {"A": 0.5, "B": 0.9, "C": 0.4, "D": 0.4}
