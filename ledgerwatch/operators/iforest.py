@@ -2,9 +2,12 @@
 
 Fitting: every tree sees a subsample of psi = min(256, n) rows.  Rows are assigned to trees by a hash of
 (seed, tree, beneficiary_id), so the sample is deterministic and independent of partitioning; only accepted
-(row, tree) pairs are exploded (about 2*psi per tree, whatever n is), each tree keeps its psi smallest hashes and is
-grown by one `applyInPandas` group.  The model is the node table: at most n_trees*(2*psi-1) rows, a bound set by the
-parameters and not by the data, so it is collected once and broadcast.
+(row, tree) pairs are exploded (about 2*psi per tree, whatever n is), each tree keeps its psi smallest hashes, and one
+`applyInPandas` group grows several trees together.  The model's size is set by the parameters and not by the data, so it is
+collected once and broadcast.
+
+Trees are arrays in heap order: the children of slot i are 2i+1 and 2i+2, `feature` is -1 at a leaf, and `value` holds
+the threshold of an inner node (rows at or above it go right) or the output of a leaf.
 
 Scoring: `mapInPandas` walks all trees for a whole Arrow batch at once (vectorised numpy), giving the published
 score s(x) = 2^(-E[h(x)]/c(psi)); higher means more isolated.
@@ -26,15 +29,8 @@ from ledgerwatch.functions.ordering import exact_percentile
 EULER = 0.5772156649015329
 #: Trees that one task call grows; their samples hold about 2 * psi rows each.
 TREES_PER_GROUP = 16
-NODE_SCHEMA = T.StructType([
-    T.StructField("tree_id", T.IntegerType()),
-    T.StructField("node_id", T.IntegerType()),
-    T.StructField("feature", T.IntegerType()),
-    T.StructField("threshold", T.DoubleType()),
-    T.StructField("left", T.IntegerType()),
-    T.StructField("right", T.IntegerType()),
-    T.StructField("leaf_value", T.DoubleType()),
-])
+#: Rows that walk through all trees together.
+ROWS_PER_STEP = 2_000
 
 
 def average_path(n: float) -> float:
@@ -46,48 +42,56 @@ def average_path(n: float) -> float:
     return 2.0 * (math.log(n - 1) + EULER) - 2.0 * (n - 1) / n
 
 
-def _grow(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple]:
-    """Grow one isolation tree; returns (node_id, feature, threshold, left, right, leaf_value) rows."""
-    nodes: list[list] = []
-    stack = [(np.arange(len(x)), 0, 0)]
-    nodes.append(None)
-    while stack:
-        idx, depth, node_id = stack.pop()
-        sub = x[idx]
-        lo, hi = sub.min(axis=0) if len(sub) else None, sub.max(axis=0) if len(sub) else None
-        usable = np.flatnonzero(hi > lo) if len(sub) > 1 else np.array([], dtype=int)
-        if depth >= max_depth or len(idx) <= 1 or len(usable) == 0:
-            nodes[node_id] = [node_id, -1, 0.0, -1, -1, depth + average_path(len(idx))]
-            continue
-        f = int(rng.choice(usable))
-        thr = float(rng.uniform(lo[f], hi[f]))
-        go_left = sub[:, f] < thr
-        left_id, right_id = len(nodes), len(nodes) + 1
-        nodes.extend([None, None])
-        nodes[node_id] = [node_id, f, thr, left_id, right_id, 0.0]
-        stack.append((idx[~go_left], depth + 1, right_id))
-        stack.append((idx[go_left], depth + 1, left_id))
-    return [tuple(n) for n in nodes]
-
-
-def _tree_builder(feature_cols: list[str], psi: int, seed: int):
-    max_depth = int(math.ceil(math.log2(max(psi, 2))))
-
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        return pd.concat([build_one(tree) for _, tree in pdf.groupby("tree_id")], ignore_index=True)
-
-    def build_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        tree_id = int(pdf["tree_id"].iloc[0])
-        pdf = pdf.sort_values(["_u", "beneficiary_id"]).head(psi)
-        x = pdf[feature_cols].to_numpy(dtype="float64")
-        rng = np.random.default_rng([seed, tree_id])
-        rows = _grow(x, rng, max_depth)
-        out = pd.DataFrame(rows, columns=["node_id", "feature", "threshold", "left", "right", "leaf_value"])
-        out.insert(0, "tree_id", tree_id)
-        return out.astype({"tree_id": "int32", "node_id": "int32", "feature": "int32", "left": "int32",
-                           "right": "int32"})
-
-    return build
+def tree_slots(psi: int) -> int:
+    """Slots of a tree over psi rows, which is as deep as a balanced one would be."""
+    return 2 ** (math.ceil(math.log2(max(psi, 2))) + 1) - 1
+
+
+def grow(x: np.ndarray, tree: np.ndarray, n_trees: int, psi: int, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """`feature` and `value` of `n_trees` isolation trees, each over its own rows of `x` (at most psi, named by `tree`).
+
+    All trees grow together, one level at a time.
+    """
+    slots = tree_slots(psi)
+    depth = int(math.log2(slots + 1)) - 1
+    feature = np.full(n_trees * slots, -1, dtype=np.int8)
+    value = np.tile(np.floor(np.log2(np.arange(slots) + 1)), n_trees).astype(np.float32)  # an empty leaf's path is its depth
+    path = np.array([average_path(i) for i in range(psi + 1)])
+    slot = np.zeros(len(x), dtype=np.int64)
+    for level in range(depth + 1):
+        if not len(x):
+            break
+        node, where, size = np.unique(tree * slots + slot, return_inverse=True, return_counts=True)
+        order, starts = np.argsort(where, kind="stable"), np.cumsum(size) - size
+        low, high = np.minimum.reduceat(x[order], starts), np.maximum.reduceat(x[order], starts)
+        split = (high > low).any(axis=1) & (level < depth)
+        chosen = np.argmax(rng.random(low.shape) * (high > low), axis=1)
+        each = np.arange(len(node))
+        cut = rng.uniform(low[each, chosen], high[each, chosen])
+        feature[node] = np.where(split, chosen, -1)
+        value[node] = np.where(split, cut, level + path[size])
+        go = split[where]
+        right = x[np.arange(len(x)), chosen[where]] >= value[node][where]
+        x, tree, slot = x[go], tree[go], (2 * slot + 1 + right)[go]
+    return feature.reshape(n_trees, slots), value.reshape(n_trees, slots)
+
+
+def leaves(feature: np.ndarray, value: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The leaf output of every (row, tree)."""
+    tree, row = np.arange(len(feature)), np.arange(len(x))[:, None]
+    at = np.zeros((len(x), len(feature)), dtype=np.int64)
+    for _ in range(int(math.log2(feature.shape[1] + 1)) - 1):
+        f = feature[tree, at]
+        step = 2 * at + 1 + (x[row, f] >= value[tree, at])
+        at = np.where(f < 0, at, step)
+    return value[tree, at]
+
+
+def isolation(model: dict, x: np.ndarray) -> np.ndarray:
+    """The score of every row of x: 2^(-mean path length / c(psi))."""
+    parts = [leaves(model["feature"], model["value"], x[i:i + ROWS_PER_STEP]).mean(axis=1, dtype="float64")
+             for i in range(0, len(x), ROWS_PER_STEP)]
+    return np.power(2.0, -np.concatenate([np.empty(0), *parts]) / model["scale"])
 
 
 def sample_for_trees(features: DataFrame, n_trees: int, psi: int, seed: int, n_rows: int) -> DataFrame:
@@ -105,60 +109,33 @@ def sample_for_trees(features: DataFrame, n_trees: int, psi: int, seed: int, n_r
 
 def fit(features: DataFrame, feature_cols: list[str] | None = None, n_trees: int = 300, max_samples: int = 256,
         seed: int = 42) -> dict:
-    """Fit the forest; returns the model (node arrays and c(psi)), small by construction."""
+    """Fit the forest; returns the model (tree arrays and c(psi)), small by construction."""
     cols = feature_cols or schemas.FEATURE_COLUMNS
     n = features.count()
     psi = min(max_samples, n)
+
+    def build(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = pdf.sort_values(["tree_id", "_u", "beneficiary_id"]).groupby("tree_id").head(psi)
+        ids, tree = np.unique(rows["tree_id"], return_inverse=True)
+        grown = grow(rows[cols].to_numpy("float64"), tree, len(ids), psi, np.random.default_rng([seed, int(ids[0])]))
+        return pd.DataFrame({"tree_id": ids, "feature": [t.tobytes() for t in grown[0]], "value": [t.tobytes() for t in grown[1]]})
+
     sample = sample_for_trees(features.select("beneficiary_id", *cols), n_trees, psi, seed, n)
-    nodes = sample.groupBy(F.floor(F.col("tree_id") / TREES_PER_GROUP)).applyInPandas(_tree_builder(cols, psi, seed), NODE_SCHEMA)
-    table = nodes.toPandas().sort_values(["tree_id", "node_id"])
-    return _pack(table, cols, psi)
-
-
-def _pack(table: pd.DataFrame, cols: list[str], psi: int) -> dict:
-    trees = []
-    for _, t in table.groupby("tree_id"):
-        trees.append({k: t[k].to_numpy() for k in ("feature", "threshold", "left", "right", "leaf_value")})
-    return {"trees": trees, "columns": cols, "c_psi": average_path(psi), "psi": psi}
-
-
-def path_lengths(model: dict, x: np.ndarray) -> np.ndarray:
-    """Mean path length over the trees for each row of x."""
-    m = len(x)
-    total = np.zeros(m)
-    rows = np.arange(m)
-    for t in model["trees"]:
-        idx = np.zeros(m, dtype=np.int64)
-        feat, thr, left, right = t["feature"], t["threshold"], t["left"], t["right"]
-        while True:
-            f = feat[idx]
-            inner = f >= 0
-            if not inner.any():
-                break
-            xv = x[rows, np.where(inner, f, 0)]
-            nxt = np.where(xv < thr[idx], left[idx], right[idx])
-            idx = np.where(inner, nxt, idx)
-        total += t["leaf_value"][idx]
-    return total / max(len(model["trees"]), 1)
+    trees = sample.groupBy(F.floor(F.col("tree_id") / TREES_PER_GROUP)).applyInPandas(build, "tree_id int, feature binary, value binary")
+    table = trees.toPandas().sort_values("tree_id")
+    feature, value = [np.frombuffer(b"".join(table[c]), kind).reshape(-1, tree_slots(psi)) for c, kind in (("feature", np.int8), ("value", np.float32))]
+    return {"feature": feature, "value": value, "scale": average_path(psi) or 1.0, "columns": cols}
 
 
 def score(features: DataFrame, model: dict) -> DataFrame:
     """Add anomaly_score = 2^(-E[h]/c(psi)) to every feature row (vectorised per Arrow batch)."""
-    spark = features.sparkSession
-    bmodel = spark.sparkContext.broadcast(model)
-    cols = model["columns"]
-    out_schema = T.StructType(features.schema.fields + [T.StructField("anomaly_score", T.DoubleType())])
+    shared = features.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        mdl = bmodel.value
-        c = mdl["c_psi"] or 1.0
         for pdf in batches:
-            x = pdf[cols].to_numpy(dtype="float64")
-            pdf = pdf.copy()
-            pdf["anomaly_score"] = np.power(2.0, -path_lengths(mdl, x) / c) if len(pdf) else np.array([])
-            yield pdf
+            yield pdf.assign(anomaly_score=isolation(shared.value, pdf[shared.value["columns"]].to_numpy("float64")))
 
-    return features.mapInPandas(run, out_schema)
+    return features.mapInPandas(run, T.StructType([*features.schema.fields, T.StructField("anomaly_score", T.DoubleType())]))
 
 
 def flag_top(scored: DataFrame, contamination: float) -> DataFrame:

@@ -38,6 +38,21 @@ def test_the_top_share_is_flagged_and_stored(people, share):
         assert list(r)[2:] == pytest.approx(np.mean([x[2:7] for x in own], axis=0), abs=0.006)
 
 
+def test_trees_isolate_by_depth():
+    """200 trees over the same four made-up rows, of which one lies far off."""
+    x = np.array([[0.0], [1.0], [2.0], [1000.0]])
+    model = {"scale": iforest.average_path(4)}
+    model["feature"], model["value"] = iforest.grow(np.tile(x, (200, 1)), np.repeat(np.arange(200), 4), 200, 4, np.random.default_rng(1))
+    score = iforest.isolation(model, np.array([[0.0], [1.0], [2.0], [1000.0], [5000.0]]))
+    assert score[3] == score[4] == pytest.approx(2 ** (-1 / model["scale"]), rel=0.01) and score[3] > score[:3].max()
+    assert iforest.isolation(model, x[:0]).shape == (0,)
+
+
+def test_a_forest_over_nobody_scores_nobody(people):
+    nobody = people[1].drop("anomaly_score").limit(0)
+    assert iforest.score(nobody, iforest.fit(nobody)).count() == 0
+
+
 def test_nobody_is_flagged_when_all_score_alike(people):
     _, scored = people
     alike = scored.selectExpr("row_id", "beneficiary_id", "0.5D as anomaly_score")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators import fold_models
+from ledgerwatch.operators import fold_models, iforest
 from ledgerwatch.plans import supervised
 
 
@@ -42,7 +42,7 @@ def test_tree_walk_follows_thresholds():
     feature = np.array([[0, -1, 1, -1, -1, -1, -1]])
     value = np.array([[1.0, 10.0, 5.0, 0.0, 0.0, 20.0, 30.0]])
     x = np.array([[0.9, 9.0], [1.0, 4.9], [1.0, 5.0]])
-    assert fold_models._walk(feature, value, x).ravel().tolist() == [10.0, 20.0, 30.0]
+    assert iforest.leaves(feature, value, x).ravel().tolist() == [10.0, 20.0, 30.0]
 
 
 @pytest.mark.parametrize("method", list(fold_models.FITS))
