@@ -19,24 +19,37 @@ from ledgerwatch.llm.batches import slices, staged
 from ledgerwatch.llm.tokens import ENCODED_BYTES, encoder
 
 
+def _shifted(sums: np.ndarray, by: int) -> np.ndarray:
+    return np.append(np.zeros(min(by, len(sums)), np.int64), sums[:max(len(sums) - by, 0)])
+
+
 class Lengths:
-    """Available pieces by length, with an index of the sums of two of them."""
+    """Available pieces by length, with an index of all sums of one, two and three of their lengths.
+
+    The index holds in how many ways each sum comes about, so a length that is used up can be taken out again.
+    """
 
     def __init__(self, count: np.ndarray):
         self.count, self.capacity = count.copy(), len(count) - 1
-        self._index()
-
-    def _index(self) -> None:
-        has = (self.count > 0).astype(np.float32)
-        self.pairs = np.rint(np.convolve(has, has)[:self.capacity + 1]).astype(np.int64)
+        self.singles, self.pairs, self.triples = np.zeros((3, len(count)), np.int64)
+        for length in np.flatnonzero(count).tolist():
+            self._index(length, 1)
+
+    def _index(self, length: int, change: int) -> None:
+        """Add the sums with a new length (change 1), or take out those with a length of which nothing is left (-1)."""
+        nothing = np.zeros(len(self.count), np.int64)
+        nothing[0] = 1
+        self.triples += change * (3 * _shifted(self.pairs, length) + _shifted(nothing, 3 * length)) + 3 * _shifted(self.singles, 2 * length)
+        self.pairs += 2 * change * _shifted(self.singles, length) + _shifted(nothing, 2 * length)
+        self.singles += change * _shifted(nothing, length)
 
     def take(self, lengths: list[int]) -> int:
         """Use the combination as often as it lasts."""
         own, times = np.unique(lengths, return_counts=True)
         n = int((self.count[own] // times).min())
         self.count[own] -= n * times
-        if (self.count[own] == 0).any():
-            self._index()
+        for length in own[self.count[own] == 0].tolist():
+            self._index(length, -1)
         return n
 
     def one_or_two(self, gap: int, left: np.ndarray) -> list[int] | None:
@@ -53,7 +66,7 @@ class Lengths:
     def complement(self, gap: int, left: np.ndarray) -> list[int] | None:
         """One, two or three available lengths that sum to `gap`; long ones first, as short ones fit elsewhere."""
         found = self.one_or_two(gap, left)
-        if found:
+        if found or not self.triples[gap]:
             return found
         third = np.flatnonzero((left[1:gap] > 0) & (self.pairs[gap - 1:0:-1] > 0))[::-1] + 1
         for c in third.tolist():

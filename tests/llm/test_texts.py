@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import zlib
 
 import numpy as np
@@ -86,6 +87,19 @@ def test_packing_places_every_piece_once(spark, docs, empty):
     assert packing.pack(packing.cut_documents(empty, tokenizer_path("byte_bpe_50k.json"), 0, 64), 64).count() == 0
 
 
+def test_sums_of_lengths_follow_what_is_left():
+    count = np.zeros(61, np.int64)
+    count[[3, 7, 20, 21, 50]] = [1, 2, 1, 5, 1]
+    lengths = packing.Lengths(count)
+    for taken in ([], [20], [7, 3], [21, 21]):
+        if taken:
+            lengths.take(taken)
+        left = np.flatnonzero(lengths.count).tolist()
+        for n, sums in enumerate((lengths.singles, lengths.pairs, lengths.triples), 1):
+            want = collections.Counter(sum(c) for c in itertools.product(left, repeat=n))
+            assert sums.tolist() == [want[i] for i in range(61)]
+
+
 def test_plan_fills_gaps_with_two_and_three_pieces():
     count = np.zeros(101, np.int64)
     count[[70, 20, 10, 55, 45, 15]] = [3, 3, 6, 2, 2, 2]
