@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 from datetime import date
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerwatch import schemas
 from ledgerwatch.functions.cleaning import clean_money, flag_list, parse_date, standardise
 from ledgerwatch.functions.ordering import with_previous, with_rank, with_running_totals
 from ledgerwatch.functions.similarity import (
-    indel_ratio, indel_similarity, lcs_length, letters, most_similar, name_initials, prepare_text, token_sort, within_one_typo,
+    indel_ratio, indel_ratios, indel_similarity, lcs_length, letters, most_similar, name_initials, prepare_text, token_sort, within_one_typo,
 )
 
 
@@ -154,3 +155,11 @@ def test_bound_of_similarity_loses_no_pair(spark):
     pairs = df.toDF("a", "ma").crossJoin(df.toDF("b", "mb")).select("a", "b", most_similar("a", "b", "ma", "mb").alias("most")).collect()
     assert all(indel_ratio(r.a, r.b) <= r.most + 1e-12 for r in pairs)
     assert sum(r.most < 0.5 for r in pairs) > 100
+
+
+def test_many_pairs_are_compared_at_once_as_one_by_one():
+    draw = random.Random(5)
+    texts = np.array(["".join(draw.choices("abcé 1\0", k=draw.choice([0, 1, 7, 8, 9, 63, 64, 65, 130]))) for _ in range(5000)], dtype=object)
+    a, b = texts[:2500], texts[2500:]
+    assert indel_ratios(a, b).tolist() == [indel_ratio(x, y) for x, y in zip(a, b)]
+    assert len(indel_ratios(a[:0], b[:0])) == 0

@@ -102,3 +102,20 @@ def test_duplicates_are_learnt_from_the_registry_alone(spark, sf0001):
     again = {tuple(r)[:2]: r.match_probability for r in matching.duplicates(inp.clean_registry.orderBy("cnic").repartition(7)).collect()}
     assert again == got
     assert matching.duplicates(inp.clean_registry.limit(0)).count() == 0
+
+
+def test_pairs_are_made_and_scored_without_moving_them(spark, capsys):
+    """Only identities are shuffled: nothing regroups or joins the pairs, which are many more."""
+    rows = [(f"B{i:03d}", f"19{50 + i % 3}-0{1 + i % 4}-1{i % 2}", "ab", "town", f"name {i % 7}", f"road {i % 5}") for i in range(120)]
+    people = spark.createDataFrame(rows, "beneficiary_id string, dob_text string, block_name_key string, block_city string, full_name string, address_line string")
+    people = people.selectExpr("*", "substring(dob_text, 1, 4) as block_year", "substring(dob_text, 6, 5) as block_month_day")
+    pairs = linkage.candidate_pairs_multi(people)
+    assert pairs.count() == pairs.select(*linkage.PAIR).distinct().count() > 120
+    scored = linkage.scored_candidates(people)
+    assert scored.count() == pairs.count()
+    for made in (pairs, scored):
+        made.explain()
+        above = capsys.readouterr().out.split("Join")[0]
+        assert "Union" in above and "Exchange" not in above and "Aggregate" not in above
+    alike = {tuple(r) for r in scored.where("combined_score >= 0.5").collect()}
+    assert {tuple(r) for r in linkage.scored_candidates(people, least=0.5).collect()} == alike
