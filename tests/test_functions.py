@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date
 
 import numpy as np
@@ -157,6 +158,18 @@ def test_bound_of_similarity_loses_no_pair(spark):
     assert sum(r.most < 0.5 for r in pairs) > 100
 
 
+def test_letters_are_bits_and_need_no_long_method(spark):
+    texts = ["", "a", "aa", "zz9 b", "99", "é\U0001f600a", "A-a"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", letters("t").alias("m"))
+    marks = "abcdefghijklmnopqrstuvwxyz0123456789"
+    for r in df.collect():
+        assert r.m == sum((c in r.t) << i | (i < 26 and r.t.count(c) > 1) << 36 + i for i, c in enumerate(marks))
+    code = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$").codegenString(
+        df._jdf.queryExecution().executedPlan())
+    # the JVM never compiles methods of more than 8000 bytes
+    assert all(int(size) < 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", code))
+
+
 def test_many_pairs_are_compared_at_once_as_one_by_one():
     draw = random.Random(5)
     texts = np.array(["".join(draw.choices("abcé 1\0", k=draw.choice([0, 1, 7, 8, 9, 63, 64, 65, 130]))) for _ in range(5000)], dtype=object)

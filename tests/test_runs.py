@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import datetime
 
@@ -10,8 +11,9 @@ import pytest
 
 from ledgerwatch import schemas
 from ledgerwatch.functions.ordering import exact_percentile
+from ledgerwatch.operators.clean import duplicate_row_flag
 from ledgerwatch.plans import jobs, publish
-from ledgerwatch.plans.pipeline import Pipeline
+from ledgerwatch.plans.pipeline import STAGE_COLUMNS, Pipeline
 from ledgerwatch.sources import store
 
 
@@ -92,3 +94,18 @@ def test_weights_do_not_depend_on_the_other_detectors(spark, sf0001):
     del p.__dict__["weights"]
     assert p.detector_metrics.count() > 0
     assert sorted(alone) == sorted(p.weights.collect())
+
+
+def test_stages_write_only_the_columns_they_read(spark, sf0001):
+    p = Pipeline(spark, sf0001)
+    assert p.rule_signals.count() > 0
+    assert "clean_payments" not in p.__dict__ and "clean_registry" not in p.__dict__
+    assert p.payments.columns == STAGE_COLUMNS["clean_payments"] and p.registry.columns == STAGE_COLUMNS["clean_registry"]
+
+
+def test_copies_are_found_without_moving_their_content(spark):
+    rows = [(1, "ab", "c"), (2, "a", "bc"), (3, "ab", "c"), (4, None, "x"), (5, "x", None), (6, None, "x"), (7, "", "x")]
+    flagged = duplicate_row_flag(spark.createDataFrame(rows, "row_id long, one string, two string"), ["one", "two"]).select("row_id", "is_duplicate_row")
+    assert {r.row_id for r in flagged.collect() if r.is_duplicate_row} == {1, 3, 4, 6}
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*)", flagged._jdf.queryExecution().executedPlan().toString())
+    assert exchanges and not any("one#" in e or "two#" in e for e in exchanges)
