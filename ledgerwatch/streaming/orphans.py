@@ -1,9 +1,9 @@
 """Payments to unregistered beneficiaries, while both the payment log and the registry arrive as streams.
 
-One stateful stream reads both logs, keyed by beneficiary.  Its state is a single time: since when the beneficiary has been
-registered, as far as is known.  A payment that came before that time is reported at once.  When a registration comes, or an
-earlier one than known, a row with the time clears what was reported before.  Reading the sink puts both together, so the
-result doesn't depend on how the logs interleave, and what is kept doesn't grow with a beneficiary's payments.
+One stateful stream reads both logs, keyed by groups of beneficiaries.  Its state is a single time per beneficiary: since when
+they have been registered, as far as is known.  A payment that came before that time is reported at once.  When a registration
+comes, or an earlier one than known, a row with the time clears what was reported before.  Reading the sink puts both together, so
+the result doesn't depend on how the logs interleave, and what is kept doesn't grow with a beneficiary's payments.
 """
 
 from __future__ import annotations
@@ -15,23 +15,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ledgerwatch.streaming.payments import key_group
+
 REPORT = "row_id long, disbursement_id string, beneficiary_id string, ingested_at timestamp, registers boolean"
 
 
 def _judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Report payments from before the registration, and the registration when it gets earlier."""
-    known = state.get[0] if state.exists else None
+    known, news = dict(zip(*state.get)) if state.exists else {}, False
     for rows in batches:
-        registrations, payments = rows[rows["registers"]], rows[~rows["registers"]]
-        first = registrations.nsmallest(1, "ingested_at")
-        if len(first) and (known is None or first["ingested_at"].iloc[0] < known):
-            known = first["ingested_at"].iloc[0]
-            yield first
-        reported = payments if known is None else payments[payments["ingested_at"] < known]
-        if len(reported):
-            yield reported
-    if known is not None:
-        state.update((known,))
+        first = rows[rows["registers"]].sort_values("at", kind="mergesort").drop_duplicates("beneficiary_id")
+        first = first[~(first["at"] >= first["beneficiary_id"].map(known).astype("float64"))]  # also where none is known
+        if len(first):
+            known.update(zip(first["beneficiary_id"].tolist(), first["at"].astype("int64").tolist()))
+            news = True
+        payments = rows[~rows["registers"]]
+        reported = payments[~(payments["at"] >= payments["beneficiary_id"].map(known).astype("float64"))]
+        if len(first) or len(reported):
+            yield pd.concat([first, reported]).drop(columns=["at", "key_group"])
+    if news:
+        state.update((list(known), list(known.values())))
 
 
 def orphaned_payment_reports(payments: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -42,8 +45,9 @@ def orphaned_payment_reports(payments: DataFrame, arrivals: DataFrame) -> DataFr
     paid = payments.select("row_id", "disbursement_id", "beneficiary_id", "ingested_at", F.lit(False).alias("registers"))
     registered = arrivals.where(F.col("beneficiary_id").isNotNull() & F.col("ingested_at").isNotNull()).select(
         F.lit(-1).cast("long").alias("row_id"), F.lit("").alias("disbursement_id"), "beneficiary_id", "ingested_at", F.lit(True).alias("registers"))
-    judged = paid.where(F.col("beneficiary_id").isNotNull()).unionByName(registered).groupBy("beneficiary_id").applyInPandasWithState(
-        _judge, REPORT, "registered_at timestamp", "append", GroupStateTimeout.NoTimeout)
+    both = paid.where(F.col("beneficiary_id").isNotNull()).unionByName(registered)
+    judged = both.select("*", F.unix_micros("ingested_at").alias("at"), key_group("beneficiary_id")).groupBy("key_group").applyInPandasWithState(
+        _judge, REPORT, "beneficiaries array<string>, registered_at array<long>", "append", GroupStateTimeout.NoTimeout)
     return judged.unionByName(paid.where(F.col("beneficiary_id").isNull()))
 
 
