@@ -86,3 +86,24 @@ def test_flagged_matches_count_once_in_either_order(spark, scores):
     found = spark.createDataFrame(rows, "beneficiary_id string, matched_record_id string, is_flagged boolean")
     assert tuple(linkage.pair_tie_out(found, truth).first()) == (3, len(planted), 2, 2 / 3, 2 / len(planted))
     assert tuple(linkage.pair_tie_out(found.limit(0), truth.limit(0)).first()) == (0, 0, 0, None, None)
+
+
+def test_people_of_ordinary_blocks_are_shuffled_once(spark, capsys):
+    people = spark.range(60).selectExpr("cast(id as string) beneficiary_id", "cast(id % 20 as string) dob_text", "id as name_text")
+    known = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = linkage.block_pairs(people, ["dob_text"], ["name_text"])
+        assert len(pairs.collect()) == 60
+        pairs.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", known)
+    assert capsys.readouterr().out.split("Initial Plan")[0].count("+- Exchange hashpartitioning") == 1
+
+
+def test_large_and_ordinary_blocks_give_each_pair_once(spark):
+    days = ["a"] * 30 + ["b"] * 3 + ["c"] + [None] * 2
+    people = spark.createDataFrame([(f"{i:02}", day) for i, day in enumerate(days)], "beneficiary_id string, dob_text string")
+    found = [tuple(r) for r in linkage.block_pairs(people, ["dob_text"], pairs_per_task=50).collect()]
+    wanted = [(f"{i:02}", f"{j:02}") for j in range(36) for i in range(j) if days[i] and days[i] == days[j]]
+    assert sorted(found) == sorted(wanted)
